@@ -105,6 +105,6 @@ def normalize(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str]
     """
     records = records_with_source(data_rows(grid, layouts, allowed)).select(*RECORD_COLUMNS)
     if typed:
-        from sheetwright.plans.records import typed_records
+        from sheetwright.plans.workforce import typed_records
         return typed_records(records)
     return records

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's written tables, inside the shared checkpoint folder.
+
+    Written tables are how long plans cut lineage and how results survive lost executors, so
+    they must live on storage every executor sees; a machine-local folder would not do.
+    """
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
+    return f"{base.rstrip('/')}/sheetwright/{name}-{uuid.uuid4().hex[:12]}"
