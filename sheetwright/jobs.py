@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
-from sheetwright.plans import audit, staff, workforce
+from sheetwright.plans import audit, ingest, staff, workforce
 from sheetwright.plans.grid_forms import lettered_to_list
 from sheetwright.plans.normalize import (RECORD_COLUMNS, data_rows, label_grid, normalize,
                                          records_with_source)
 from sheetwright.session import work_path
 from sheetwright.sinks.tables import materialize
+from sheetwright.sources import uploads
 from sheetwright.sources.tables import read_table
 from sheetwright.functions.grid import header_type, row_signature
 from sheetwright.plans.normalize import as_cells
@@ -288,3 +289,38 @@ def staff_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return staff.staff_record_reconciliation(valid, _records(spark, data_dir))
 
 
+
+
+# ---- uploads ------------------------------------------------------------------------------
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "upload_files")
+
+
+def stage_uploads_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of every uploaded workbook as grid rows, staged as Parquet."""
+    stage = work_path(spark, "grid_stage")
+    ingest.stage_uploads(_uploads(spark, data_dir), stage)
+    return ingest.staged_grid(spark, stage)
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded workbooks (loose or zipped) -> staged grid -> canonical records table."""
+    return ingest.ingest(_uploads(spark, data_dir), _layouts(spark, data_dir),
+                         work_path(spark, "grid_stage"), work_path(spark, "canonical_records"))
+
+
+def xlsx_scan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    scanned = uploads.scan_workbooks(uploads.workbook_members(_uploads(spark, data_dir)),
+                                     mode="catalog")
+    return uploads.scan_errors(scanned).select("filepath", "sheet", "error_kind")
+
+
+def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    scanned = uploads.scan_workbooks(uploads.workbook_members(_uploads(spark, data_dir)),
+                                     mode="catalog")
+    return uploads.sheet_catalog(scanned)
+
+
+def upload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_inventory(_uploads(spark, data_dir))

@@ -85,8 +85,8 @@ def enrich_staff(staff: DataFrame, domains: dict[str, Sequence[str]],
 
 
 def write_ndjson(df: DataFrame, path: str) -> None:
-    """Write one JSON object per line, dates as yyyy-mm-dd, replacing earlier output."""
-    (df.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd")
+    """Write one JSON object per line, dates as yyyy-mm-dd, into a new folder."""
+    (df.write.mode("errorifexists").option("dateFormat", "yyyy-MM-dd")
      .option("ignoreNullFields", "false").json(path))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write a Parquet table, replacing earlier output by default."""
+    """Write a Parquet table; by default the path must not exist yet."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,5 +27,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 def stage(df: DataFrame, path: str, reuse: bool = True) -> DataFrame:
     """Write ``df`` unless the stage already exists (``reuse``), then read the stage."""
-    df.write.mode("ignore" if reuse else "overwrite").parquet(path)
+    df.write.mode("ignore" if reuse else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
