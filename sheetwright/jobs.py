@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
-from sheetwright.plans import audit, ingest, staff, workforce
+from sheetwright.plans import audit, export, ingest, staff, workforce
 from sheetwright.plans.grid_forms import lettered_to_list
 from sheetwright.plans.normalize import (RECORD_COLUMNS, data_rows, label_grid, normalize,
                                          records_with_source)
@@ -324,3 +324,31 @@ def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_inventory(_uploads(spark, data_dir))
+
+
+# ---- export -------------------------------------------------------------------------------
+
+def relayout_records(spark: SparkSession, data_dir: str, layout_id: int = 2) -> DataFrame:
+    return export.relayout_records(_records(spark, data_dir), _layouts(spark, data_dir), layout_id)
+
+
+def export_payroll_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts -> one workbook per unit and year, one sheet per fortnight; the manifest."""
+    out = work_path(spark, "export")
+    return export.export_workbooks(_staff(spark, data_dir), _layouts(spark, data_dir),
+                                   _domains(spark, data_dir), f"{out}/workbooks",
+                                   f"{out}/manifest")
+
+
+def export_payroll_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export workbooks bundled into one zip archive per year; the archive listing."""
+    out = work_path(spark, "export")
+    manifest = export.export_workbooks(_staff(spark, data_dir), _layouts(spark, data_dir),
+                                       _domains(spark, data_dir), f"{out}/workbooks",
+                                       f"{out}/manifest")
+    return export.export_archives(manifest, f"{out}/archives", f"{out}/archive_manifest")
+
+
+def roundtrip_export_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export.roundtrip_check(_staff(spark, data_dir), _layouts(spark, data_dir),
+                                  _domains(spark, data_dir))
