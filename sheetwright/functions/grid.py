@@ -28,11 +28,26 @@ def row_signature(cells: Column) -> Column:
     return F.array_join(cells, ",")
 
 
+def _literal_ends(pattern: str) -> tuple[str, str]:
+    """The literal text of a LIKE pattern before its first and after its last wildcard."""
+    cuts = [i for i, ch in enumerate(pattern) if ch in "%_"]
+    if not cuts:
+        return pattern, pattern
+    return pattern[:cuts[0]], pattern[cuts[-1] + 1:]
+
+
 def header_type(signature: Column, layouts: Sequence[Layout]) -> Column:
-    """Id of the first layout whose header pattern (SQL LIKE) the signature matches."""
+    """Id of the first layout whose header pattern (SQL LIKE) the signature matches.
+
+    A '_' wildcard keeps Spark from rewriting LIKE into plain string tests, so each pattern
+    is guarded by its literal prefix and suffix: almost every row fails those cheap tests
+    and never reaches the pattern match.
+    """
     expr = None
     for layout in layouts:
-        hit = signature.like(layout.header_pattern)
+        prefix, suffix = _literal_ends(layout.header_pattern)
+        hit = (signature.startswith(prefix) & signature.endswith(suffix)
+               & signature.like(layout.header_pattern))
         expr = F.when(hit, F.lit(layout.layout_id)) if expr is None else expr.when(
             hit, F.lit(layout.layout_id))
     return (expr if expr is not None else F.lit(None)).cast("int")

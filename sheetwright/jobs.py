@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 from sheetwright.layouts import load_domains, load_layouts
 from sheetwright.plans import audit, export, ingest, staff, workforce
 from sheetwright.plans.grid_forms import lettered_to_list
-from sheetwright.plans.normalize import (RECORD_COLUMNS, data_rows, label_grid, normalize,
-                                         records_with_source)
+from sheetwright.plans.normalize import (data_rows, label_grid, normalize, records_with_source,
+                                         with_header_type)
 from sheetwright.session import work_path
 from sheetwright.sinks.tables import materialize
 from sheetwright.sources import uploads
 from sheetwright.sources.tables import read_table
-from sheetwright.functions.grid import header_type, row_signature
-from sheetwright.plans.normalize import as_cells
 
 
 # ---- inputs -------------------------------------------------------------------------------
@@ -63,9 +61,7 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    layouts = _layouts(spark, data_dir)
-    g = as_cells(_grid(spark, data_dir))
-    return g.withColumn("header_type", header_type(row_signature(F.col("cells")), layouts))
+    return with_header_type(_grid(spark, data_dir), _layouts(spark, data_dir))
 
 
 # ---- canonical records --------------------------------------------------------------------

@@ -2,10 +2,10 @@
 
 from sheetwright.operators.components import connected_components
 from sheetwright.operators.dedupe import keep_first, ranked
-from sheetwright.operators.fill_down import fill_down, fill_down_window
+from sheetwright.operators.fill_down import fill_down, fill_down_sparse, fill_down_window
 from sheetwright.operators.joins import join_null_safe
 from sheetwright.operators.running import running_totals
 from sheetwright.operators.sequence import sequence_numbers
 
-__all__ = ["connected_components", "keep_first", "ranked", "fill_down", "fill_down_window",
+__all__ = ["connected_components", "keep_first", "ranked", "fill_down", "fill_down_sparse", "fill_down_window",
            "join_null_safe", "running_totals", "sequence_numbers"]

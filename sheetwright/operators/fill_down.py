@@ -51,3 +51,32 @@ def fill_down_window(df: DataFrame, by: Sequence[str], order: str, value: str,
     w = (Window.partitionBy(*by).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+
+
+def fill_down_sparse(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``fill_down`` for a column that is rarely non-NULL (such as header markers).
+
+    One narrow aggregation collects, per (group, block of ``block_rows`` rows), the sorted
+    (order, value) pairs of the non-NULL rows (at most ``block_rows`` of them) and a small
+    window carries the last value of earlier blocks. The data rows then meet that table in
+    one equi-join on (group, block): Catalyst and AQE broadcast it when its measured size is
+    under the broadcast threshold, so the wide rows are never shuffled, and otherwise fall
+    back to a sort-merge join. The value of a row is the last pair at or before its position.
+    """
+    by = list(by)
+    blk, marks, carry = "_fds_blk", "_fds_marks", "_fds_carry"
+    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
+    pair = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"),
+                                                      F.col(value).alias("v")))
+    summary = blocked.groupBy(*by, blk).agg(F.array_sort(F.collect_list(pair)).alias(marks))
+    earlier = (Window.partitionBy(*by).orderBy(blk)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    last_mark = F.try_element_at(F.col(marks), F.lit(-1)).getField("v")
+    table = summary.select(*by, blk, marks,
+                           F.last(last_mark, ignorenulls=True).over(earlier).alias(carry))
+    here = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") <= F.col(order)),
+                            F.lit(-1)).getField("v")
+    return (blocked.join(table, on=[*by, blk], how="left")
+            .withColumn(out, F.coalesce(here, F.col(carry)))
+            .drop(blk, marks, carry))

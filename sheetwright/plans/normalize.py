@@ -4,8 +4,8 @@ The plan, all in Column expressions after the scan:
 
 1. every grid row gets a signature (its non-NULL cells joined by ',') and, when the
    signature matches a layout's header pattern, that layout's id;
-2. a skew-safe fill down (``operators.fill_down``) tells every row the nearest header at or
-   above it in its sheet;
+2. a skew-safe sparse fill down (``operators.fill_down_sparse``) tells every row the nearest
+   header at or above it in its sheet, without shuffling the rows themselves;
 3. a row under a header is a data row when the cell its layout maps to ``emp_type`` holds one
    of the allowed values exactly; this alone drops junk blocks, notes and blank rows;
 4. one projection maps cells to canonical fields for every layout at once, splits names and
@@ -26,7 +26,7 @@ from sheetwright.functions.grid import (GRID_LETTERS, field_by_layout, header_ty
 from sheetwright.functions.serials import serial_to_date
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
 from sheetwright.operators.dedupe import keep_first
-from sheetwright.operators.fill_down import DEFAULT_BLOCK_ROWS, fill_down
+from sheetwright.operators.fill_down import DEFAULT_BLOCK_ROWS, fill_down_sparse
 
 SOURCE = ("filepath", "sheet")
 RECORD_KEY = ("first_name", "last_name", "dob", "date")
@@ -49,13 +49,18 @@ def as_cells(grid: DataFrame) -> DataFrame:
                        F.array(*[F.col(c) for c in letters]).alias("cells"))
 
 
+def with_header_type(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """List-form grid plus ``header_type``; the signature is computed once per row."""
+    g = as_cells(grid).withColumn("_sig", row_signature(F.col("cells")))
+    return g.withColumn("header_type", header_type(F.col("_sig"), layouts)).drop("_sig")
+
+
 def label_grid(grid: DataFrame, layouts: Sequence[Layout],
                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add ``header_type`` (layout id of a header row, else NULL) and ``layout_id`` (the
     layout of the nearest header at or above the row in its sheet, else NULL)."""
-    g = as_cells(grid).withColumn("header_type",
-                                  header_type(row_signature(F.col("cells")), layouts))
-    return fill_down(g, SOURCE, "row", "header_type", "layout_id", block_rows=block_rows)
+    g = with_header_type(grid, layouts)
+    return fill_down_sparse(g, SOURCE, "row", "header_type", "layout_id", block_rows=block_rows)
 
 
 def under_header(labeled: DataFrame) -> DataFrame:
