@@ -77,6 +77,11 @@ def fill_down_sparse(df: DataFrame, by: Sequence[str], order: str, value: str, o
                            F.last(last_mark, ignorenulls=True).over(earlier).alias(carry))
     here = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") <= F.col(order)),
                             F.lit(-1)).getField("v")
+    own = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") == F.col(order)),
+                           F.lit(1)).getField("v")
+    # The row's own value is read back from the marks, so the data side never evaluates the
+    # (possibly costly) expression behind ``value``: only the narrow summary side does.
     return (blocked.join(table, on=[*by, blk], how="left")
             .withColumn(out, F.coalesce(here, F.col(carry)))
+            .withColumn(value, own)
             .drop(blk, marks, carry))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.grid import cell, field_by_layout
+from sheetwright.functions.grid import cell
 from sheetwright.functions.periods import fortnight, year
 from sheetwright.functions.serials import is_plain_serial, is_serial_number
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
@@ -29,10 +29,10 @@ def _is_header() -> Column:
     return F.col("header_type").isNotNull()
 
 
-def _is_data(layouts: Sequence[Layout], allowed: Sequence[str]) -> Column:
-    emp = field_by_layout(F.col("cells"), F.col("layout_id"), layouts, "emp_type")
+def _is_data(allowed: Sequence[str]) -> Column:
+    """On rows passed through ``map_fields(..., how='left')``: a payroll data row."""
     return (~_is_header() & F.col("layout_id").isNotNull()
-            & F.coalesce(emp.isin(*allowed), F.lit(False)))
+            & F.coalesce(F.col("emp_type").isin(*allowed), F.lit(False)))
 
 
 def running_header_count(labeled: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -58,10 +58,11 @@ def sheet_quality_report(labeled: DataFrame, layouts: Sequence[Layout],
                          allowed: Sequence[str] = EMP_TYPES) -> DataFrame:
     """Per sheet: total, header, data and other rows, and the layout of its first header."""
     first_header = F.min(F.when(_is_header(), F.struct("row", "header_type")))
-    return (labeled.groupBy(*SHEET)
+    mapped = map_fields(labeled, layouts, how="left")
+    return (mapped.groupBy(*SHEET)
             .agg(F.count(F.lit(1)).alias("total_rows"),
                  F.count_if(_is_header()).alias("header_rows"),
-                 F.count_if(_is_data(layouts, allowed)).alias("data_rows"),
+                 F.count_if(_is_data(allowed)).alias("data_rows"),
                  first_header.alias("_first"))
             .select(*SHEET, "total_rows", "header_rows", "data_rows",
                     (F.col("total_rows") - F.col("header_rows") - F.col("data_rows"))
@@ -81,9 +82,10 @@ def unmatched_sheets(typed: DataFrame) -> DataFrame:
 def period_coverage_gaps(labeled: DataFrame, layouts: Sequence[Layout],
                          allowed: Sequence[str] = EMP_TYPES) -> DataFrame:
     """Sheets with a layout header but no payroll data: periods without staff."""
-    return (labeled.groupBy(*SHEET)
+    mapped = map_fields(labeled, layouts, how="left")
+    return (mapped.groupBy(*SHEET)
             .agg(F.count_if(_is_header()).alias("header_rows"),
-                 F.count_if(_is_data(layouts, allowed)).alias("_data"))
+                 F.count_if(_is_data(allowed)).alias("_data"))
             .where((F.col("header_rows") > 0) & (F.col("_data") == 0)).drop("_data"))
 
 
@@ -91,12 +93,10 @@ def rejected_data_rows(labeled: DataFrame, layouts: Sequence[Layout],
                        allowed: Sequence[str] = EMP_TYPES) -> DataFrame:
     """Rows under a header that look like records (a date serial) but carry an emp_type
     outside the allowed values, with why: missing, case_or_space or unknown_value."""
-    cand = under_header(labeled)
-    emp = field_by_layout(F.col("cells"), F.col("layout_id"), layouts, "emp_type")
-    date_text = field_by_layout(F.col("cells"), F.col("layout_id"), layouts, "date")
-    ok = F.coalesce(emp.isin(*allowed), F.lit(False))
-    rows = (cand.withColumn("emp_type_text", emp)
-            .where(~ok & is_serial_number(date_text)))
+    cand = map_fields(under_header(labeled), layouts)
+    ok = F.coalesce(F.col("emp_type").isin(*allowed), F.lit(False))
+    rows = (cand.withColumn("emp_type_text", F.col("emp_type"))
+            .where(~ok & is_serial_number(F.col("date_text"))))
     fixed = F.upper(F.trim(F.col("emp_type_text")))
     reason = (F.when(F.col("emp_type_text").isNull(), F.lit("missing"))
               .when(fixed.isin(*allowed), F.lit("case_or_space"))

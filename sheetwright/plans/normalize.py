@@ -21,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.grid import (GRID_LETTERS, field_by_layout, header_type,
-                                        row_signature)
+from sheetwright.functions.grid import GRID_LETTERS, header_type, row_signature
+from sheetwright.functions.names import split_name
 from sheetwright.functions.serials import serial_to_date
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
 from sheetwright.operators.dedupe import keep_first
@@ -37,16 +37,29 @@ RECORD_COLUMNS = ("filepath", "sheet", "row_id", "first_name", "last_name", "dob
 TEXT_FIELDS = ("row_id", "first_name", "last_name", "emp_type", "hourly_rate", "position")
 
 
+def spread(df: DataFrame, keys: Sequence[str] = ("filepath", "sheet", "row")) -> DataFrame:
+    """Hash-spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs come in many files and row groups and are left alone (no shuffle); a small
+    input stored as a few large row groups would otherwise run all per-row work in a few
+    tasks. Counting partitions only plans the scan; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def as_cells(grid: DataFrame) -> DataFrame:
     """Bring a grid to list form ``(filepath, sheet, row, cells)``.
 
     Accepts the list form itself or the wide lettered form (columns A, B, ...).
     """
     if "cells" in grid.columns:
-        return grid.select("filepath", "sheet", "row", "cells")
+        return spread(grid.select("filepath", "sheet", "row", "cells"))
     letters = [c for c in GRID_LETTERS if c in grid.columns]
-    return grid.select("filepath", "sheet", "row",
-                       F.array(*[F.col(c) for c in letters]).alias("cells"))
+    return spread(grid.select("filepath", "sheet", "row",
+                              F.array(*[F.col(c) for c in letters]).alias("cells")))
 
 
 def with_header_type(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -68,14 +81,47 @@ def under_header(labeled: DataFrame) -> DataFrame:
     return labeled.where(F.col("header_type").isNull() & F.col("layout_id").isNotNull())
 
 
-def map_fields(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Add every canonical field as text, read through the row's layout."""
-    cells, lid = F.col("cells"), F.col("layout_id")
-    out = rows
+def layout_table(spark, layouts: Sequence[Layout]) -> DataFrame:
+    """One row per layout: the 0-based cell position of every canonical field and the name
+    style. Its size is the catalog's, which ``load_layouts`` bounds, so it is broadcast."""
+    rows = []
+    for layout in layouts:
+        style = layout.name_field_style() or "two_columns"
+        name_at = layout.index_of("first_name") if style != "two_columns" else None
+        rows.append((layout.layout_id, style, name_at,
+                     *[layout.index_of(f) for f in TEXT_FIELDS + DATE_FIELDS]))
+    schema = ("layout_id int, _style string, _p_name int, "
+              + ", ".join(f"_p_{f} int" for f in TEXT_FIELDS + DATE_FIELDS))
+    return spark.createDataFrame(rows, schema)
+
+
+def map_fields(rows: DataFrame, layouts: Sequence[Layout], how: str = "inner") -> DataFrame:
+    """Add every canonical field as text, read through the row's layout.
+
+    The layout's field positions arrive by a broadcast join on ``layout_id``, so the id is
+    evaluated once per row and each field is a single array lookup. With ``how='left'``
+    rows without a layout keep NULL fields.
+    """
+    positions = F.broadcast(layout_table(rows.sparkSession, layouts))
+    joined = rows.join(positions, "layout_id", how)
+    cells = F.col("cells")
+
+    def at(field: str) -> F.Column:
+        return F.get(cells, F.col(f"_p_{field}"))
+
+    name = F.get(cells, F.col("_p_name"))
+    out = joined
     for field in TEXT_FIELDS + DATE_FIELDS:
-        name = field if field in TEXT_FIELDS else f"{field}_text"
-        out = out.withColumn(name, field_by_layout(cells, lid, layouts, field))
-    return out
+        column = field if field in TEXT_FIELDS else f"{field}_text"
+        value = at(field)
+        if field in ("first_name", "last_name"):
+            value = F.when(F.col("_style") == "two_columns", value)
+            for style in ("last_comma_first", "first_space_last"):
+                first, last = split_name(name, style)
+                value = value.when(F.col("_style") == style,
+                                   first if field == "first_name" else last)
+        out = out.withColumn(column, value)
+    return out.drop("_style", "_p_name", *[f"_p_{f}" for f in TEXT_FIELDS + DATE_FIELDS])
 
 
 def data_rows(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str] = EMP_TYPES,
@@ -86,9 +132,7 @@ def data_rows(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str]
     emp_start_text, date_text, dob, emp_start, date, emp_type, hourly_rate, position.
     """
     lab = labeled if labeled is not None else label_grid(grid, layouts)
-    cand = under_header(lab)
-    emp = field_by_layout(F.col("cells"), F.col("layout_id"), layouts, "emp_type")
-    rows = map_fields(cand.where(emp.isin(*allowed)), layouts)
+    rows = map_fields(under_header(lab), layouts).where(F.col("emp_type").isin(*allowed))
     dates = [serial_to_date(F.col(f"{f}_text")).alias(f) for f in DATE_FIELDS]
     return rows.select(
         "filepath", "sheet", "row", "layout_id", "row_id", "first_name", "last_name",
