@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
-from sheetwright.plans import audit, export, ingest, staff, workforce
+from sheetwright.plans import audit, export, ingest, models, staff, workforce
 from sheetwright.plans.grid_forms import lettered_to_list
 from sheetwright.plans.normalize import (data_rows, label_grid, normalize, records_with_source,
                                          with_header_type)
@@ -348,3 +348,26 @@ def export_payroll_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def roundtrip_export_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.roundtrip_check(_staff(spark, data_dir), _layouts(spark, data_dir),
                                   _domains(spark, data_dir))
+
+
+# ---- learned checks -----------------------------------------------------------------------
+
+def rate_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee-days whose rate is improbable for their position and employment type."""
+    return models.rate_anomalies(_records(spark, data_dir))
+
+
+def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One employee id for every written variant of a person, linked to source records."""
+    layouts = _layouts(spark, data_dir)
+    grid = _grid(spark, data_dir)
+    rows = models.with_name_text(data_rows(grid, layouts, keep_cells=True), layouts)
+    return models.resolve_identities(rows, normalize(grid, layouts), _staff(spark, data_dir))
+
+
+def column_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted canonical field of each column of sheets with an unknown header."""
+    layouts = _layouts(spark, data_dir)
+    labeled = label_grid(_grid(spark, data_dir), layouts)
+    training = data_rows(None, layouts, labeled=labeled, keep_cells=True)
+    return models.column_roles(labeled, training, layouts)

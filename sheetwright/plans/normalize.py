@@ -125,7 +125,7 @@ def map_fields(rows: DataFrame, layouts: Sequence[Layout], how: str = "inner") -
 
 
 def data_rows(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str] = EMP_TYPES,
-              labeled: DataFrame | None = None) -> DataFrame:
+              labeled: DataFrame | None = None, keep_cells: bool = False) -> DataFrame:
     """Payroll data rows before deduplication, with their source and layout.
 
     Columns: filepath, sheet, row, layout_id, row_id, first_name, last_name, dob_text,
@@ -136,7 +136,8 @@ def data_rows(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str]
     dates = [serial_to_date(F.col(f"{f}_text")).alias(f) for f in DATE_FIELDS]
     return rows.select(
         "filepath", "sheet", "row", "layout_id", "row_id", "first_name", "last_name",
-        *[f"{f}_text" for f in DATE_FIELDS], *dates, "emp_type", "hourly_rate", "position")
+        *[f"{f}_text" for f in DATE_FIELDS], *dates, "emp_type", "hourly_rate", "position",
+        *(["cells"] if keep_cells else []))
 
 
 def records_with_source(rows: DataFrame) -> DataFrame:
