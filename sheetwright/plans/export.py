@@ -181,3 +181,18 @@ def roundtrip_check(staff: DataFrame, layouts: Sequence[Layout], domains,
     return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select(*RECORD_KEY, "reason").distinct())
 
+
+
+def period_slice(df: DataFrame, unit: str, year_value: int, fortnight_value: int) -> DataFrame:
+    """The rows of one (unit, year, fortnight), by conjunctive equality (pruned to one
+    partition when the frame is stored partitioned by these columns)."""
+    return df.where((F.col("unit") == F.lit(unit)) & (F.col("year") == F.lit(year_value))
+                    & (F.col("fortnight") == F.lit(fortnight_value)))
+
+
+def export_order(facts: DataFrame) -> DataFrame:
+    """Daily facts laid out for writing: partitioned by (unit, year), one workbook's rows
+    together, sorted by fortnight, department and the record key inside each partition."""
+    return (facts.repartition("unit", "year")
+            .sortWithinPartitions("unit", "year", "fortnight", "department",
+                                  *[F.col(c).asc_nulls_last() for c in RECORD_KEY]))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from sheetwright.functions.names import full_name
 from sheetwright.functions.numbers import hourly_rate
 from sheetwright.functions.periods import fortnight, year
+from sheetwright.operators.intervals import expand_intervals
 
 AS_OF = "2024-12-31"
 
@@ -99,9 +100,7 @@ def daily_facts(staff: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One row per source row and day employed, from emp_start to emp_end inclusive."""
     s = conform(staff).where(F.col("emp_start").isNotNull())
     s = s.withColumn("emp_end", employment_end(F.col("emp_start"), F.col("days_employed"), as_of))
-    expanded = (s.where(F.col("emp_end") >= F.col("emp_start"))
-                .withColumn("date", F.explode(F.sequence("emp_start", "emp_end",
-                                                         F.expr("INTERVAL 1 DAY")))))
+    expanded = expand_intervals(s, "emp_start", "emp_end")
     return expanded.select(
         "record_id", "first_name", "last_name",
         full_name(F.col("first_name"), F.col("last_name"), "first_space_last").alias("full_name_one"),
