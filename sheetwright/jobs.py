@@ -56,6 +56,12 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_rows(_grid(spark, data_dir), _layouts(spark, data_dir))
 
 
+def _rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows written once as a table, for jobs that read them more than once: every
+    reader then scans the table instead of recomputing labelling and field mapping."""
+    return materialize(_rows(spark, data_dir), work_path(spark, "data_rows"))
+
+
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_grid(_grid(spark, data_dir), _layouts(spark, data_dir))
 
@@ -207,11 +213,11 @@ def cross_layout_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extra_workbook_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.extra_workbook_overlap(_rows(spark, data_dir), _grid(spark, data_dir))
+    return audit.extra_workbook_overlap(_rows_table(spark, data_dir), _grid(spark, data_dir))
 
 
 def late_filed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.late_filed_records(_rows(spark, data_dir))
+    return audit.late_filed_records(_rows_table(spark, data_dir))
 
 
 def invalid_serial_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,11 +229,8 @@ def row_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    grid = _grid(spark, data_dir)
-    layouts = _layouts(spark, data_dir)
-    rows = data_rows(grid, layouts)
-    records = records_with_source(rows)
-    return audit.workbook_summary(grid, rows, records)
+    rows = _rows_table(spark, data_dir)
+    return audit.workbook_summary(_grid(spark, data_dir), rows, records_with_source(rows))
 
 
 def sheet_period_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +246,7 @@ def layout_branch_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.workbook_copy_groups(_rows(spark, data_dir))
+    return audit.workbook_copy_groups(_rows_table(spark, data_dir))
 
 
 # ---- employee source ----------------------------------------------------------------------
