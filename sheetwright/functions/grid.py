@@ -36,6 +36,25 @@ def _literal_ends(pattern: str) -> tuple[str, str]:
     return pattern[:cuts[0]], pattern[cuts[-1] + 1:]
 
 
+def header_candidate(first_cell: Column, layouts: Sequence[Layout]) -> Column:
+    """Whether a row can be a header at all, from its first non-NULL cell alone.
+
+    A signature starts with its first non-NULL cell, so when a pattern's literal prefix has
+    no comma the first cell must start with that prefix. Rows failing this for every layout
+    (nearly all rows) never have their signature built.
+    """
+    tests = []
+    for layout in layouts:
+        prefix, _ = _literal_ends(layout.header_pattern)
+        if "," in prefix or prefix == "":
+            return F.lit(True)
+        tests.append(first_cell.startswith(prefix))
+    out = None
+    for t in tests:
+        out = t if out is None else out | t
+    return F.coalesce(out, F.lit(False)) if out is not None else F.lit(False)
+
+
 def header_type(signature: Column, layouts: Sequence[Layout]) -> Column:
     """Id of the first layout whose header pattern (SQL LIKE) the signature matches.
 

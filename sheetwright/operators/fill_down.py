@@ -57,31 +57,34 @@ def fill_down_sparse(df: DataFrame, by: Sequence[str], order: str, value: str, o
                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``fill_down`` for a column that is rarely non-NULL (such as header markers).
 
-    One narrow aggregation collects, per (group, block of ``block_rows`` rows), the sorted
-    (order, value) pairs of the non-NULL rows (at most ``block_rows`` of them) and a small
-    window carries the last value of earlier blocks. The data rows then meet that table in
-    one equi-join on (group, block): Catalyst and AQE broadcast it when its measured size is
-    under the broadcast threshold, so the wide rows are never shuffled, and otherwise fall
-    back to a sort-merge join. The value of a row is the last pair at or before its position.
+    Only the rows holding a value feed two small tables: per (group, block of
+    ``block_rows`` rows) the sorted (position, value) marks of that block, and per group the
+    last value of each block that has one (at most rows / ``block_rows`` entries). The data
+    rows meet both in equi-joins that Catalyst and AQE broadcast when their measured size is
+    under the broadcast threshold (sort-merge joins otherwise), so the wide rows are never
+    shuffled to be filled. A row's value is the last mark at or before it in its block, else
+    the last value of an earlier block.
     """
     by = list(by)
-    blk, marks, carry = "_fds_blk", "_fds_marks", "_fds_carry"
+    blk, marks, lasts = "_fds_blk", "_fds_marks", "_fds_lasts"
     blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
-    pair = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"),
-                                                      F.col(value).alias("v")))
-    summary = blocked.groupBy(*by, blk).agg(F.array_sort(F.collect_list(pair)).alias(marks))
-    earlier = (Window.partitionBy(*by).orderBy(blk)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    last_mark = F.try_element_at(F.col(marks), F.lit(-1)).getField("v")
-    table = summary.select(*by, blk, marks,
-                           F.last(last_mark, ignorenulls=True).over(earlier).alias(carry))
+    marked = blocked.where(F.col(value).isNotNull()).select(
+        *by, blk, F.struct(F.col(order).alias("o"), F.col(value).alias("v")).alias("_m"))
+    per_block = marked.groupBy(*by, blk).agg(F.array_sort(F.collect_list("_m")).alias(marks))
+    per_group = per_block.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
+        F.col(blk).alias("b"), F.element_at(F.col(marks), -1).getField("v").alias("v"))))
+        .alias(lasts))
+
     here = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") <= F.col(order)),
                             F.lit(-1)).getField("v")
+    before = F.try_element_at(F.filter(F.col(lasts), lambda m: m.getField("b") < F.col(blk)),
+                              F.lit(-1)).getField("v")
     own = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") == F.col(order)),
                            F.lit(1)).getField("v")
     # The row's own value is read back from the marks, so the data side never evaluates the
-    # (possibly costly) expression behind ``value``: only the narrow summary side does.
-    return (blocked.join(table, on=[*by, blk], how="left")
-            .withColumn(out, F.coalesce(here, F.col(carry)))
+    # (possibly costly) expression behind ``value``: only rows that hold a value do.
+    return (blocked.join(per_block, on=[*by, blk], how="left")
+            .join(per_group, on=by, how="left")
+            .withColumn(out, F.coalesce(here, before))
             .withColumn(value, own)
-            .drop(blk, marks, carry))
+            .drop(blk, marks, lasts))

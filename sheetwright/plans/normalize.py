@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.grid import GRID_LETTERS, header_type, row_signature
+from sheetwright.functions.grid import (GRID_LETTERS, header_candidate, header_type,
+                                        row_signature)
 from sheetwright.functions.names import split_name
 from sheetwright.functions.serials import serial_to_date
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
@@ -63,9 +64,13 @@ def as_cells(grid: DataFrame) -> DataFrame:
 
 
 def with_header_type(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """List-form grid plus ``header_type``; the signature is computed once per row."""
-    g = as_cells(grid).withColumn("_sig", row_signature(F.col("cells")))
-    return g.withColumn("header_type", header_type(F.col("_sig"), layouts)).drop("_sig")
+    """List-form grid plus ``header_type``. Only rows whose first filled cell can open a
+    header have their signature built and matched."""
+    g = as_cells(grid)
+    first = F.get(F.filter(F.col("cells"), lambda c: c.isNotNull()), F.lit(0))
+    kind = F.when(header_candidate(first, layouts),
+                  header_type(row_signature(F.col("cells")), layouts))
+    return g.withColumn("header_type", kind.cast("int"))
 
 
 def label_grid(grid: DataFrame, layouts: Sequence[Layout],
