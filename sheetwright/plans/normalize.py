@@ -45,8 +45,12 @@ def spread(df: DataFrame, keys: Sequence[str] = ("filepath", "sheet", "row")) ->
     input stored as a few large row groups would otherwise run all per-row work in a few
     tasks. Counting partitions only plans the scan; it runs no job.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view of the plan: leave the input as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores, *keys)
     return df
 
