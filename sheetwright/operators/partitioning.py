@@ -1,0 +1,24 @@
+"""Partitioning decisions that depend on the input's size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, keys: Sequence[str] = ("filepath", "sheet", "row")) -> DataFrame:
+    """Hash-spread an input that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs come in many files and row groups and are left alone (no shuffle); a small
+    input stored as a few large row groups would otherwise run all per-row work in a few
+    tasks. Counting partitions only plans the scan; it runs no job.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view of the plan: leave the input as it is
+        return df
+    if partitions < cores:
+        return df.repartition(cores, *keys)
+    return df
