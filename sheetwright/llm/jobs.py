@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.llm import (byte_bpe, chat, contamination, host_reputation, language, near_duplicates,
-                             quality, token_files)
+from sheetwright.llm import (byte_bpe, chat, contamination, host_reputation, language, license_notices,
+                             near_duplicates, quality, token_files, top_k)
 from sheetwright.llm.arrow_text import bound_batches
 from sheetwright.llm.host_reputation import ALLOW, BLOCK, Rule
 from sheetwright.session import work_path
@@ -24,7 +24,8 @@ SITE_RULES = (Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/es/"),
               Rule(BLOCK, "com", "/de/"))
 
 
-def _tokenizer_file(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file of the tokenizer folder, which is ``TOKENIZER_DIR`` unless given."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -34,7 +35,7 @@ def pack_token_ids(spark: SparkSession, data_dir: str,
     back: a row for each document with its place, length and checksum in the files."""
     bound_batches(spark)
     vocabulary = byte_bpe.vocabulary_from_json(
-        _tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+        tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     folder = work_path(spark, "token-files")
     written = token_files.write_token_files(
@@ -50,7 +51,7 @@ def encode_and_decode(spark: SparkSession, data_dir: str,
     """Encode all documents to token ids and decode the ids again; returns both as digests."""
     bound_batches(spark)
     vocabulary = byte_bpe.vocabulary_from_ranks(
-        _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+        tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     encoded = (read_table(spark, data_dir, "documents")
                .select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids")))
     return encoded.select(
@@ -121,3 +122,28 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     bound_batches(spark)
     groups = near_duplicates.find_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_top_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, out of all."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_k.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices of every document, by label, with the words where known phrases
+    stand."""
+    bound_batches(spark)
+    found = (read_table(spark, data_dir, "documents")
+             .select("doc_id", license_notices.scan(F.col("text")).alias("found"))
+             .select("doc_id", "found.*"))
+    base, fuzzy = F.col("places.label"), F.col("spans.label")
+    likeness = F.when(F.size("places") > 0, 1.0).otherwise(
+        F.coalesce(F.array_max("spans.likeness"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, fuzzy)), ",").alias("labels"),
+        likeness.alias("score"))
