@@ -1,9 +1,10 @@
-"""Connected components by iterated min-label propagation.
+"""Connected components in a logarithmic number of rounds.
 
-Each round every node takes the smallest label among itself and its neighbours; a round is a
-join plus an aggregation, and the new labels are checkpointed to the shared checkpoint folder
-so lineage stays one round deep and a lost executor only costs the current round. Rounds stop
-when no label changes; the count of rounds is bounded by the graph diameter.
+Each round every node points to its smallest neighbour, pointers are followed to their ends by
+doubling, and the edges are redrawn between those ends. What a round merges is never looked at
+again, at least half of the nodes that still have edges go with every round, and a chain of any
+length takes no more rounds than a star. Every step is checkpointed to the shared checkpoint
+folder, so a lost executor only costs the step at hand.
 """
 
 from __future__ import annotations
@@ -14,31 +15,41 @@ from pyspark.sql import functions as F
 from sheetwright.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_iterations: int = 64) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .where("src != dst").distinct())
+
+
+def _ends(pointers: DataFrame) -> DataFrame:
+    """Follow pointers (``src`` to ``end``) until each leads to a node that has none further."""
+    while True:
+        onward = pointers.select(F.col("src").alias("end"), F.col("end").alias("further"))
+        pointers = (pointers.join(onward, "end")
+                    .select("src", F.col("further").alias("end"),
+                            (F.col("further") != F.col("end")).alias("moved"))).checkpoint()
+        if pointers.where("moved").isEmpty():
+            return pointers.select("src", "end")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every ``node`` with the smallest node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored).
-    Raises if the labels have not settled after ``max_iterations`` rounds, rather than
-    returning a partial answer.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (direction ignored), which
+    are nodes.
     """
-    spark = nodes.sparkSession
-    if checkpoint_dir(spark) is None:
+    if checkpoint_dir(nodes.sparkSession) is None:
         raise RuntimeError("connected_components needs spark.checkpoint.dir to cut lineage")
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_iterations):
-        pushed = (both.join(labels, both["src"] == labels["node"])
-                  .select(F.col("dst").alias("node"), F.col("label")))
-        updated = (labels.unionByName(pushed).groupBy("node")
-                   .agg(F.min("label").alias("label"))
-                   .join(labels.select("node"), "node", "left_semi")
-                   .checkpoint(eager=True))
-        changed = (updated.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_iterations} rounds")
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    left = _both_ways(edges).checkpoint()
+    while not left.isEmpty():
+        ends = _ends(left.groupBy("src").agg(F.min("dst").alias("end"))
+                     .select("src", F.least("src", "end").alias("end")))
+        labels = (labels.join(ends, labels["label"] == ends["src"], "left")
+                  .select("node", F.coalesce("end", "label").alias("label"))).checkpoint()
+        merged = left.join(ends, "src").select(F.col("end").alias("from"), "dst")
+        left = (merged.join(ends, merged["dst"] == ends["src"])
+                .where("from != end")
+                .select(F.col("from").alias("src"), F.col("end").alias("dst"))
+                .distinct()).checkpoint()
+    return labels

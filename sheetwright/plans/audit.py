@@ -282,7 +282,7 @@ def layout_branch_union(labeled_counts: DataFrame, layouts: Sequence[Layout],
                          "position").distinct()
 
 
-def workbook_copy_groups(rows: DataFrame, max_iterations: int = 64) -> DataFrame:
+def workbook_copy_groups(rows: DataFrame) -> DataFrame:
     """Families of workbooks that transitively share employee-day keys.
 
     Instead of emitting every pair of workbooks that share a key (quadratic in the copies of
@@ -296,7 +296,7 @@ def workbook_copy_groups(rows: DataFrame, max_iterations: int = 64) -> DataFrame
     edges = (join_null_safe(holders, hub, RECORD_KEY)
              .select(F.col("filepath").alias("src"), F.col("hub").alias("dst")).distinct())
     nodes = rows.select(F.col("filepath").alias("node")).distinct()
-    labels = connected_components(nodes, edges, max_iterations=max_iterations)
+    labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("filepath"),
                                               F.col("label").alias("group_id"), "group_size")
