@@ -10,8 +10,10 @@ turn, gives them a common key. So no pair within that distance is missed; a pair
 Classes are what counts, not pairs, and large groups of copies are kept from growing by the
 square. Documents of equal shingle sets are one from the start. Of those that share a key, each is
 compared with the group's most central members and with its neighbours in that order, and only
-while they are in different classes; that is repeated until a pass finds no new link. Groups of up
-to ``NEAR`` + 1 members are thereby compared in full.
+while they are in different classes. The first pass tries one of each, which joins most copies;
+further ones try ``NEAR`` of each, until a pass finds no new link. Groups of up
+to ``NEAR`` + 1 members are thereby compared in full; in a larger one, a link between two members that
+are both unlike its centre can stay unseen if they aren't neighbours under any key they share.
 
 Words are separated by ASCII blanks, with A-Z in lower case. A text of fewer than five words is one
 shingle. Texts without words have no shingles and are linked with nothing. Rows of equal id are
@@ -19,6 +21,7 @@ one document, with the smallest set hash's text; rows without an id are left out
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -172,13 +175,13 @@ def similar(left: Column, right: Column, percent: int) -> Column:
     return linked(left, right)
 
 
-def partners(groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs to compare: each member of a key's group with the group's ``NEAR`` most central
-    members and the ``NEAR`` before it, as long as their classes differ."""
+def partners(groups: DataFrame, classes: DataFrame, reach: int) -> DataFrame:
+    """Pairs to compare: each member of a key's group with the group's ``reach`` most central
+    members and the ``reach`` before it, as long as their classes differ."""
     member = F.struct("node", "label")
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
-    near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, NEAR + 1)],
-                   *[F.lag(member, k).over(order) for k in range(1, NEAR + 1)])
+    near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, reach + 1)],
+                   *[F.lag(member, k).over(order) for k in range(1, reach + 1)])
     return (groups.join(classes, "node").select("node", "label", near.alias("near"))
             .select("node", F.explode(F.array_distinct(F.filter(
                 "near", lambda x: x["label"] != F.col("label")))).alias("other"))
@@ -206,22 +209,19 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
     groups = materialize(groups.select("key", "node").join(weights, "node"), f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
-    tried, links, turn = None, None, 0
-    while True:
-        pairs = partners(groups, classes)
-        if tried is not None:
+    tried = links = None
+    for turn in count():
+        pairs = partners(groups, classes, NEAR if turn else 1)
+        if turn:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         found = materialize(confirm(pairs, nodes, documents, percent), f"{folder}/links-{turn}")
         if turn and found.isEmpty():
             break
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
+        tried = tried.unionByName(pairs) if turn else pairs
+        links = links.unionByName(found) if turn else found
         classes = materialize(connected_components(weights.select("node"), links),
                               f"{folder}/classes-{turn}")
-        turn += 1
-        if found.isEmpty():
-            break
     named = nodes.join(classes, "node", "left").select(
         "n", "same", F.coalesce("label", "node").alias("component_id"))
     return (sketches.join(named, ["n", "same"], "left")

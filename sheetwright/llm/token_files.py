@@ -188,6 +188,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     files = manifest.select("part", "path", F.coalesce(before, F.lit(0)).alias("before"))
-    # one file a task: the manifest has a row for each file
-    return (files.repartition(F.col("path")).select("path", "before")
+    # the manifest has a row for each file; a fixed number of parts keeps Spark from reading all
+    # files in one task because their names are short
+    return (files.repartition(max(1, manifest.count()), "path").select("path", "before")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
