@@ -10,8 +10,8 @@ turn, gives them a common key. So no pair within that distance is missed; a pair
 Classes are what counts, not pairs, and large groups of copies are kept from growing by the
 square. Documents of equal shingle sets are one from the start. Of those that share a key, each is
 compared with the group's most central members and with its neighbours in that order, and only
-while they are in different classes. The first pass tries one of each, which joins most copies;
-further ones try ``NEAR`` of each, until a pass finds no new link. Groups of up
+while they are in different classes. The first pass tries the most central member alone, which joins
+most copies; further ones try ``NEAR`` of each kind, until a pass finds no new link. Groups of up
 to ``NEAR`` + 1 members are thereby compared in full; in a larger one, a link between two members that
 are both unlike its centre can stay unseen if they aren't neighbours under any key they share.
 
@@ -175,13 +175,13 @@ def similar(left: Column, right: Column, percent: int) -> Column:
     return linked(left, right)
 
 
-def partners(groups: DataFrame, classes: DataFrame, reach: int) -> DataFrame:
-    """Pairs to compare: each member of a key's group with the group's ``reach`` most central
-    members and the ``reach`` before it, as long as their classes differ."""
+def partners(groups: DataFrame, classes: DataFrame, central: int, before: int) -> DataFrame:
+    """Pairs to compare: each member of a key's group with the group's most ``central`` members
+    and those just ``before`` it, as long as their classes differ."""
     member = F.struct("node", "label")
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
-    near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, reach + 1)],
-                   *[F.lag(member, k).over(order) for k in range(1, reach + 1)])
+    near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, central + 1)],
+                   *[F.lag(member, k).over(order) for k in range(1, before + 1)])
     return (groups.join(classes, "node").select("node", "label", near.alias("near"))
             .select("node", F.explode(F.array_distinct(F.filter(
                 "near", lambda x: x["label"] != F.col("label")))).alias("other"))
@@ -189,6 +189,16 @@ def partners(groups: DataFrame, classes: DataFrame, reach: int) -> DataFrame:
                     F.greatest("node", "other.node").alias("dst")).distinct())
 
 
+def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after new links between their members."""
+    ends = (links.join(classes.toDF("src", "one"), "src").join(classes.toDF("dst", "two"), "dst")
+            .select(F.col("one").alias("src"), F.col("two").alias("dst")).distinct()).checkpoint()
+    joined = connected_components(
+        ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct(), ends)
+    return (classes.join(joined.toDF("label", "smallest"), "label", "left")
+            .select("node", F.coalesce("smallest", "label").alias("label")))
+
+
 def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """The class of every document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
@@ -209,9 +219,9 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
     groups = materialize(groups.select("key", "node").join(weights, "node"), f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
-    tried = links = None
+    tried = None
     for turn in count():
-        pairs = partners(groups, classes, NEAR if turn else 1)
+        pairs = partners(groups, classes, *((NEAR, NEAR) if turn else (1, 0)))
         if turn:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
@@ -219,9 +229,7 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
         if turn and found.isEmpty():
             break
         tried = tried.unionByName(pairs) if turn else pairs
-        links = links.unionByName(found) if turn else found
-        classes = materialize(connected_components(weights.select("node"), links),
-                              f"{folder}/classes-{turn}")
+        classes = materialize(join_classes(classes, found), f"{folder}/classes-{turn}")
     named = nodes.join(classes, "node", "left").select(
         "n", "same", F.coalesce("label", "node").alias("component_id"))
     return (sketches.join(named, ["n", "same"], "left")

@@ -95,9 +95,10 @@ def probability(features: np.ndarray, model: QualityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ model.weights + model.bias, -30, 30)))
 
 
-def train(texts: list[bytes], labels: np.ndarray, rounds: int = 14, batch: int = 48,
-          rate: float = 0.01, seed: int = 7) -> QualityModel:
-    """Fit by Adam. Through a maximum, only the place that had it is learned from."""
+def train(texts: list[bytes], labels: np.ndarray, rounds: int = 14, steps: int = 500,
+          batch: int = 48, rate: float = 0.01, seed: int = 7) -> QualityModel:
+    """Fit by Adam, in at least ``rounds`` over all texts and at least ``steps`` batches. Through
+    a maximum, only the place that had it is learned from."""
     draw = np.random.default_rng(seed)
     model = QualityModel(draw.normal(0, 0.1, (TAPS, SYMBOLS, FILTERS)).astype(np.float32),
                          np.zeros(FILTERS, np.float32),
@@ -107,6 +108,7 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 14, batch: int =
                             0.0 if not len(labels) else 4.0 * (2 * float(labels[0]) - 1))
     state = {name: [0.0, 0.0] for name in ("filters", "offsets", "weights", "bias")}
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    rounds = max(rounds, -(-steps * batch // len(texts)))
     step = 0
     for turn in range(rounds):
         order = draw.permutation(len(texts))
