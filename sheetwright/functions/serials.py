@@ -36,7 +36,7 @@ def date_to_serial(date: Column) -> Column:
 
 def is_plain_serial(text: Column) -> Column:
     """True when the cell is a run of ASCII digits only, as a well-written serial is."""
-    return F.coalesce(text.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def is_serial_number(text: Column) -> Column:
