@@ -9,11 +9,14 @@ turn, gives them a common key. So no pair within that distance is missed; a pair
 
 Classes are what counts, not pairs, and large groups of copies are kept from growing by the
 square. Documents of equal shingle sets are one from the start. Of those that share a key, each is
-compared with the group's most central members and with its neighbours in that order, and only
-while they are in different classes. The first pass tries the most central member alone, which joins
-most copies; further ones try ``NEAR`` of each kind, until a pass finds no new link. Groups of up
-to ``NEAR`` + 1 members are thereby compared in full; in a larger one, a link between two members that
-are both unlike its centre can stay unseen if they aren't neighbours under any key they share.
+first compared with the most central member, which joins most copies. Keys whose members are all in
+one class are then done with. Among the rest, the shingles that no other document holds are counted.
+They can't be shared, so they bound from above how similar a document can be to any other; heavily
+edited copies drop out without a comparison. Each remaining document is compared with the ``NEAR``
+most central members of its keys and the ``NEAR`` before it in that order, while their classes
+differ and the bound allows a link, until a pass finds no new link. Groups of up to ``NEAR`` + 1 such
+members are thereby compared in full; in a larger one, a link between two members that are both
+unlike its centre can stay unseen if they aren't neighbours under any key they share.
 
 Words are separated by ASCII blanks, with A-Z in lower case. A text of fewer than five words is one
 shingle. Texts without words have no shingles and are linked with nothing. Rows of equal id are
@@ -158,6 +161,19 @@ def shingle_column(text: Column) -> Column:
     return packed(text)
 
 
+def shingle_list(text: Column) -> Column:
+    """Shingle sets as arrays of integers."""
+
+    @F.arrow_udf("array<long>")
+    def lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            sets = [s.view(np.int64) for part in slices(batch) for s in shingle_sets(part)]
+            ends = np.cumsum([0, *map(len, sets)])
+            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(sets))
+
+    return lists(text)
+
+
 def similar(left: Column, right: Column, percent: int) -> Column:
     """Whether two shingle sets have a Jaccard similarity of ``percent`` or more."""
 
@@ -175,18 +191,45 @@ def similar(left: Column, right: Column, percent: int) -> Column:
     return linked(left, right)
 
 
-def partners(groups: DataFrame, classes: DataFrame, central: int, before: int) -> DataFrame:
+def partners(groups: DataFrame, classes: DataFrame, central: int, before: int,
+             percent: int) -> DataFrame:
     """Pairs to compare: each member of a key's group with the group's most ``central`` members
-    and those just ``before`` it, as long as their classes differ."""
-    member = F.struct("node", "label")
+    and those just ``before`` it, as long as their classes differ and the ``common`` shingles,
+    those that other documents hold too, are enough for a link."""
+    member = F.struct("node", "label", "n", "common")
     order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, central + 1)],
                    *[F.lag(member, k).over(order) for k in range(1, before + 1)])
-    return (groups.join(classes, "node").select("node", "label", near.alias("near"))
-            .select("node", F.explode(F.array_distinct(F.filter(
-                "near", lambda x: x["label"] != F.col("label")))).alias("other"))
-            .select(F.least("node", "other.node").alias("src"),
-                    F.greatest("node", "other.node").alias("dst")).distinct())
+
+    def possible(x: Column) -> Column:
+        enough = ((100 + percent) * F.least(x["common"], F.col("common"))
+                  >= percent * (x["n"] + F.col("n")))
+        return (x["label"] != F.col("label")) & enough
+
+    return (groups.join(classes, "node").withColumn("near", near)
+            .select("node", F.explode(F.array_distinct(F.transform(
+                F.filter("near", possible), lambda x: x["node"]))).alias("other"))
+            .select(F.least("node", "other").alias("src"),
+                    F.greatest("node", "other").alias("dst")).distinct())
+
+
+def still_open(groups: DataFrame, classes: DataFrame, documents: DataFrame, percent: int,
+               folder: str) -> DataFrame:
+    """The groups whose members are in several classes, with the shingles that each member has in
+    common with others counted, without members that have too few of them for any link."""
+    split = (groups.join(classes, "node").groupBy("key")
+             .agg(F.min("label").alias("one"), F.max("label").alias("two"))
+             .where("one != two").select("key"))
+    groups = materialize(groups.join(split, "key"), f"{folder}/split")
+    members = groups.select(F.col("node").alias("doc_id")).distinct()
+    alone = (documents.join(members, "doc_id", "left_semi")
+             .select("doc_id", F.explode(shingle_list(F.col("text"))).alias("shingle"))
+             .groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
+             .where("node = last").groupBy("node").agg(F.count("*").alias("alone")))
+    return materialize(
+        groups.join(alone, "node", "left")
+        .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
+        .where(100 * F.col("common") >= percent * F.col("n")), f"{folder}/open")
 
 
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -216,12 +259,16 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
     size = F.count("*").over(Window.partitionBy("key"))
     groups = materialize(keyed.withColumn("size", size).where("size > 1"), f"{folder}/keys")
     weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-    groups = materialize(groups.select("key", "node").join(weights, "node"), f"{folder}/groups")
+    groups = materialize(
+        groups.select("key", "node").join(weights, "node")
+        .join(nodes.select("node", "n", F.col("n").alias("common")), "node"), f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
     tried = None
     for turn in count():
-        pairs = partners(groups, classes, *((NEAR, NEAR) if turn else (1, 0)))
+        if turn == 1:
+            groups = still_open(groups, classes, documents, percent, folder)
+        pairs = partners(groups, classes, *((NEAR, NEAR) if turn else (1, 0)), percent)
         if turn:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
