@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from sheetwright.layouts import Layout
 from sheetwright.functions.names import split_name
 
-GRID_LETTERS = tuple("ABCDEFGHIJ")
+_LETTERS = re.compile("[A-Z]{1,3}")
+
+
+def cell_columns(columns: Sequence[str]) -> list[str]:
+    """The lettered columns among ``columns`` (A, B, ..., Z, AA, ...), in spreadsheet order."""
+    return sorted(filter(_LETTERS.fullmatch, columns), key=lambda c: (len(c), c))
 
 
 def letter(index: int) -> str:
@@ -96,8 +102,3 @@ def field_by_layout(cells: Column, layout_id: Column, layouts: Sequence[Layout],
         cond = layout_id == F.lit(layout.layout_id)
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr if expr is not None else F.lit(None).cast("string")
-
-
-def cells_from_letters(df_columns: Sequence[str], letters: Sequence[str] = GRID_LETTERS) -> Column:
-    """Wide lettered columns -> one array column (trailing NULLs kept)."""
-    return F.array(*[F.col(c) for c in letters if c in df_columns])

@@ -3,13 +3,12 @@
 from sheetwright.operators.components import connected_components
 from sheetwright.operators.dedupe import keep_first, ranked
 from sheetwright.operators.intervals import calendar, date_bounds, expand_intervals
-from sheetwright.operators.fill_down import fill_down, fill_down_sparse, fill_down_window
+from sheetwright.operators.fill_down import fill_down
 from sheetwright.operators.joins import join_null_safe
 from sheetwright.operators.running import running_totals
-from sheetwright.operators.partitioning import spread
 from sheetwright.operators.sequence import sequence_numbers
 from sheetwright.operators.sets import combine, distinct_values
 
 __all__ = ["calendar", "date_bounds", "expand_intervals", "combine", "distinct_values",
-           "connected_components", "keep_first", "ranked", "fill_down", "fill_down_sparse", "fill_down_window",
-           "join_null_safe", "running_totals", "sequence_numbers", "spread"]
+           "connected_components", "keep_first", "ranked", "fill_down",
+           "join_null_safe", "running_totals", "sequence_numbers"]

@@ -1,90 +1,22 @@
 """Fill down: carry the last non-NULL value of a column forward in row order.
 
-This is how a grid row learns which header it sits under. A plain window over the whole
-partition puts one sheet (or any hot group) into a single task. Here the rows of a group are
-cut into fixed blocks of ``block_rows``: a window fills down inside each block, a tiny
-per-block summary carries the last value across block boundaries, and a join on the block key
-brings it back. The big side is shuffled once (by group and block) and no task ever holds
-more than ``block_rows`` rows of one group, however large the group grows.
+This is how a grid row learns which header it sits under. A group is one sheet, which its file
+format holds to 1,048,576 rows, so one window per group spreads over the cluster however many
+sheets there are, and the rows are shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 1 << 16
 
-
-def fill_down(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
-              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``out``: the value of ``value`` at the latest row at or before this one (by the
-    integer column ``order``) inside the same ``by`` group whose ``value`` is not NULL.
-
-    Group columns are matched with plain equality, so they must not be NULL.
-    """
-    by = list(by)
-    blk, local, last_in_blk, carry = "_fd_blk", "_fd_local", "_fd_last", "_fd_carry"
-    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
-    in_block = (Window.partitionBy(*by, blk).orderBy(order)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = blocked.withColumn(local, F.last(value, ignorenulls=True).over(in_block))
-
-    # One row per (group, block): the block's last non-NULL value, then the last one of all
-    # earlier blocks. Its size is rows / block_rows, so it never competes with the data.
-    summary = filled.groupBy(*by, blk).agg(F.max_by(local, order).alias(last_in_blk))
-    earlier = (Window.partitionBy(*by).orderBy(blk)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = summary.select(*by, blk, F.last(last_in_blk, ignorenulls=True).over(earlier)
-                             .alias(carry))
-
-    return (filled.join(carried, on=[*by, blk], how="left")
-            .withColumn(out, F.coalesce(F.col(local), F.col(carry)))
-            .drop(blk, local, carry))
-
-
-def fill_down_window(df: DataFrame, by: Sequence[str], order: str, value: str,
-                     out: str) -> DataFrame:
-    """The same result with one window per group; fine when groups are known to be small."""
-    w = (Window.partitionBy(*by).orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-
-
-def fill_down_sparse(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``fill_down`` for a column that is rarely non-NULL (such as header markers).
-
-    Only the rows holding a value feed two small tables: per (group, block of
-    ``block_rows`` rows) the sorted (position, value) marks of that block, and per group the
-    last value of each block that has one (at most rows / ``block_rows`` entries). The data
-    rows meet both in equi-joins that Catalyst and AQE broadcast when their measured size is
-    under the broadcast threshold (sort-merge joins otherwise), so the wide rows are never
-    shuffled to be filled. A row's value is the last mark at or before it in its block, else
-    the last value of an earlier block.
-    """
-    by = list(by)
-    blk, marks, lasts = "_fds_blk", "_fds_marks", "_fds_lasts"
-    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_rows)))
-    marked = blocked.where(F.col(value).isNotNull()).select(
-        *by, blk, F.struct(F.col(order).alias("o"), F.col(value).alias("v")).alias("_m"))
-    per_block = marked.groupBy(*by, blk).agg(F.array_sort(F.collect_list("_m")).alias(marks))
-    per_group = per_block.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(blk).alias("b"), F.element_at(F.col(marks), -1).getField("v").alias("v"))))
-        .alias(lasts))
-
-    here = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") <= F.col(order)),
-                            F.lit(-1)).getField("v")
-    before = F.try_element_at(F.filter(F.col(lasts), lambda m: m.getField("b") < F.col(blk)),
-                              F.lit(-1)).getField("v")
-    own = F.try_element_at(F.filter(F.col(marks), lambda m: m.getField("o") == F.col(order)),
-                           F.lit(1)).getField("v")
-    # The row's own value is read back from the marks, so the data side never evaluates the
-    # (possibly costly) expression behind ``value``: only rows that hold a value do.
-    return (blocked.join(per_block, on=[*by, blk], how="left")
-            .join(per_group, on=by, how="left")
-            .withColumn(out, F.coalesce(here, before))
-            .withColumn(value, own)
-            .drop(blk, marks, lasts))
+def fill_down(by: Sequence[str], order: str, value: str) -> Column:
+    """The value of ``value`` at the latest row at or before this one (by ``order``) inside the
+    same ``by`` group whose ``value`` is not NULL. Of rows at the same place, those with a value
+    come first, the smallest leading."""
+    rows = (Window.partitionBy(*by).orderBy(F.asc(order), F.asc_nulls_last(value))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.last(value, ignorenulls=True).over(rows)

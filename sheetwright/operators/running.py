@@ -1,6 +1,6 @@
 """Running totals per group without holding a whole group in one task.
 
-Same block decomposition as ``fill_down``: a window sums inside fixed blocks of rows, a small
+Rows are cut into blocks: a window sums inside fixed blocks of rows, a small
 per-block table holds the totals of all earlier blocks, and a join on the block key adds them.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwright.operators.fill_down import DEFAULT_BLOCK_ROWS
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: str, values: Sequence[str],

@@ -7,12 +7,10 @@ cell texts per row, which has no fixed width and so holds sheets of any width in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.grid import GRID_LETTERS, letter
+from sheetwright.functions.grid import cell_columns, letter
 
 
 def last_filled_length(cells: F.Column) -> F.Column:
@@ -21,15 +19,14 @@ def last_filled_length(cells: F.Column) -> F.Column:
     return F.coalesce(F.array_max(positions), F.lit(0))
 
 
-def lettered_to_list(grid: DataFrame, letters: Sequence[str] | None = None) -> DataFrame:
+def lettered_to_list(grid: DataFrame) -> DataFrame:
     """Wide -> list form; trailing NULL cells are dropped, inner NULLs stay in place."""
-    letters = list(letters or [c for c in GRID_LETTERS if c in grid.columns])
-    full = F.array(*[F.col(c) for c in letters])
+    full = F.array(*[F.col(c) for c in cell_columns(grid.columns)])
     return grid.select("filepath", "sheet", "row",
                        F.slice(full, 1, last_filled_length(full)).alias("cells"))
 
 
-def list_to_lettered(grid: DataFrame, width: int = len(GRID_LETTERS)) -> DataFrame:
+def list_to_lettered(grid: DataFrame, width: int) -> DataFrame:
     """List -> wide form with ``width`` lettered columns, padded with NULL.
 
     Cells past ``width`` are not silently cut: a row wider than ``width`` fails the job.

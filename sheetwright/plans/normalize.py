@@ -4,10 +4,10 @@ The plan, all in Column expressions after the scan:
 
 1. every grid row gets a signature (its non-NULL cells joined by ',') and, when the
    signature matches a layout's header pattern, that layout's id;
-2. a skew-safe sparse fill down (``operators.fill_down_sparse``) tells every row the nearest
-   header at or above it in its sheet, without shuffling the rows themselves;
-3. a row under a header is a data row when the cell its layout maps to ``emp_type`` holds one
-   of the allowed values exactly; this alone drops junk blocks, notes and blank rows;
+2. only header rows and rows with an allowed employment type where some layout has it go on;
+   this drops junk blocks, notes and blank rows before anything is shuffled;
+3. one window per sheet tells every row the nearest header at or above it; it is a data row when
+   the cell which that header's layout maps to ``emp_type`` holds an allowed value exactly;
 4. one projection maps cells to canonical fields for every layout at once, splits names and
    decodes serial dates;
 5. one row is kept per employee-day (first_name, last_name, dob, date; NULLs equal), the copy
@@ -21,14 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwright.functions.grid import (GRID_LETTERS, header_candidate, header_type,
-                                        row_signature)
+from sheetwright.functions.grid import cell_columns, header_candidate, header_type, row_signature
 from sheetwright.functions.names import split_name
 from sheetwright.functions.serials import serial_to_date
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
 from sheetwright.operators.dedupe import keep_first
-from sheetwright.operators.fill_down import DEFAULT_BLOCK_ROWS, fill_down_sparse
-from sheetwright.operators.partitioning import spread
+from sheetwright.operators.fill_down import fill_down
 
 SOURCE = ("filepath", "sheet")
 RECORD_KEY = ("first_name", "last_name", "dob", "date")
@@ -45,10 +43,9 @@ def as_cells(grid: DataFrame) -> DataFrame:
     Accepts the list form itself or the wide lettered form (columns A, B, ...).
     """
     if "cells" in grid.columns:
-        return spread(grid.select("filepath", "sheet", "row", "cells"))
-    letters = [c for c in GRID_LETTERS if c in grid.columns]
-    return spread(grid.select("filepath", "sheet", "row",
-                              F.array(*[F.col(c) for c in letters]).alias("cells")))
+        return grid.select("filepath", "sheet", "row", "cells")
+    letters = [F.col(c) for c in cell_columns(grid.columns)]
+    return grid.select("filepath", "sheet", "row", F.array(*letters).alias("cells"))
 
 
 def with_header_type(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -61,12 +58,22 @@ def with_header_type(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return g.withColumn("header_type", kind.cast("int"))
 
 
-def label_grid(grid: DataFrame, layouts: Sequence[Layout],
-               block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def label_grid(grid: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add ``header_type`` (layout id of a header row, else NULL) and ``layout_id`` (the
     layout of the nearest header at or above the row in its sheet, else NULL)."""
-    g = with_header_type(grid, layouts)
-    return fill_down_sparse(g, SOURCE, "row", "header_type", "layout_id", block_rows=block_rows)
+    return with_header_type(grid, layouts).withColumn(
+        "layout_id", fill_down(SOURCE, "row", "header_type"))
+
+
+def headers_and_candidates(grid: DataFrame, layouts: Sequence[Layout],
+                           allowed: Sequence[str]) -> DataFrame:
+    """List-form grid without the rows that can be neither a header nor a data row."""
+    g = as_cells(grid)
+    places = {layout.index_of("emp_type") for layout in layouts} - {None}
+    keep = header_candidate(F.get(F.filter("cells", lambda c: c.isNotNull()), F.lit(0)), layouts)
+    for place in sorted(places):
+        keep = F.coalesce(F.get("cells", F.lit(place)).isin(*allowed), F.lit(False)) | keep
+    return g.where(keep)
 
 
 def under_header(labeled: DataFrame) -> DataFrame:
@@ -124,7 +131,8 @@ def data_rows(grid: DataFrame, layouts: Sequence[Layout], allowed: Sequence[str]
     Columns: filepath, sheet, row, layout_id, row_id, first_name, last_name, dob_text,
     emp_start_text, date_text, dob, emp_start, date, emp_type, hourly_rate, position.
     """
-    lab = labeled if labeled is not None else label_grid(grid, layouts)
+    lab = labeled if labeled is not None else label_grid(
+        headers_and_candidates(grid, layouts, allowed), layouts)
     rows = map_fields(under_header(lab), layouts).where(F.col("emp_type").isin(*allowed))
     dates = [serial_to_date(F.col(f"{f}_text")).alias(f) for f in DATE_FIELDS]
     return rows.select(

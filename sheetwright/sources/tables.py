@@ -6,8 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetwright.functions.grid import GRID_LETTERS
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` (a file or a folder of part files)."""
@@ -21,8 +19,3 @@ def read_stage(spark: SparkSession, *paths: str) -> DataFrame:
     only other files carry, e.g. a grid staged wider in some sheets.
     """
     return spark.read.option("mergeSchema", "true").parquet(*paths)
-
-
-def grid_letters(df: DataFrame) -> list[str]:
-    """The lettered cell columns present in a wide grid, in column order."""
-    return [c for c in GRID_LETTERS if c in df.columns]

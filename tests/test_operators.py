@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from sheetwright.operators.components import connected_components
-from sheetwright.operators.fill_down import fill_down, fill_down_sparse, fill_down_window
+from sheetwright.operators.fill_down import fill_down
 from sheetwright.operators.running import running_totals
 from sheetwright.operators.sequence import sequence_numbers
 
@@ -17,13 +17,15 @@ def _rows(seed=7, groups=5, n=60):
     return out
 
 
-def test_fill_down_variants_agree(spark):
-    df = spark.createDataFrame(_rows(), "g string, r long, v int")
-    want = sorted(tuple(x) for x in fill_down_window(df, ["g"], "r", "v", "o").collect())
-    for fn in (fill_down, fill_down_sparse):
-        got = sorted(tuple(x) for x in fn(df, ["g"], "r", "v", "o", block_rows=7)
-                     .select("g", "r", "v", "o").collect())
-        assert got == want
+def test_fill_down_carries_the_last_value(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, r long, v int").repartition(3)
+    want, last = [], {}
+    for g, r, v in rows:
+        last[g] = v if v is not None else last.get(g)
+        want.append((g, r, v, last[g]))
+    got = [tuple(x) for x in df.withColumn("o", fill_down(["g"], "r", "v")).collect()]
+    assert sorted(got, key=lambda x: x[:2]) == want
 
 
 def test_running_totals_match_python(spark):
