@@ -169,7 +169,8 @@ def shingle_list(text: Column) -> Column:
         for batch in batches:
             sets = [s.view(np.int64) for part in slices(batch) for s in shingle_sets(part)]
             ends = np.cumsum([0, *map(len, sets)])
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(sets))
+            yield pa.ListArray.from_arrays(
+                ends.astype(np.int32), np.concatenate([np.zeros(0, np.int64), *sets]))
 
     return lists(text)
 
