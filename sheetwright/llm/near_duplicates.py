@@ -9,8 +9,9 @@ turn, gives them a common key. So no pair within that distance is missed; a pair
 
 Classes are what counts, not pairs, and large groups of copies are kept from growing by the
 square. Documents of equal shingle sets are one from the start. Of those that share a key, each is
-first compared with the most central member, which joins most copies. Keys whose members are all in
-one class are then done with. Among the rest, the shingles that no other document holds are counted.
+first compared with the most central member, which joins most copies. That member has then met all
+others of the key and leaves it; keys whose other members are all in one class are done with. Among
+the rest, the shingles that no other document holds are counted.
 They can't be shared, so they bound from above how similar a document can be to any other; heavily
 edited copies drop out without a comparison. Each remaining document is compared with the ``NEAR``
 most central members of its keys and the ``NEAR`` before it in that order, while their classes
@@ -216,13 +217,20 @@ def partners(groups: DataFrame, classes: DataFrame, central: int, before: int,
 
 def still_open(groups: DataFrame, classes: DataFrame, documents: DataFrame, percent: int,
                folder: str) -> DataFrame:
-    """The groups whose members are in several classes, with the shingles that each member has in
-    common with others counted, without members that have too few of them for any link."""
+    """The groups that still have pairs to compare, after each group's most central member has been
+    compared with the others: without that member, and only if the others are in several classes.
+    The shingles that each member has in common with others are counted, and members that have too
+    few of them for any link are left out."""
+    central = (groups.groupBy("key")
+               .agg(F.min(F.struct((-F.col("weight")).alias("rank"), "node")).alias("first"))
+               .select("key", F.col("first.node").alias("centre")))
+    groups = groups.join(central, "key").where("node != centre").drop("centre")
     split = (groups.join(classes, "node").groupBy("key")
              .agg(F.min("label").alias("one"), F.max("label").alias("two"))
              .where("one != two").select("key"))
     groups = materialize(groups.join(split, "key"), f"{folder}/split")
-    members = groups.select(F.col("node").alias("doc_id")).distinct()
+    members = materialize(groups.select(F.col("node").alias("doc_id")).distinct(),
+                          f"{folder}/members")
     alone = (documents.join(members, "doc_id", "left_semi")
              .select("doc_id", F.explode(shingle_list(F.col("text"))).alias("shingle"))
              .groupBy("shingle").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
