@@ -13,11 +13,11 @@ first compared with the most central member, which joins most copies. That membe
 others of the key and leaves it; keys whose other members are all in one class are done with. Among
 the rest, the shingles that no other document holds are counted.
 They can't be shared, so they bound from above how similar a document can be to any other; heavily
-edited copies drop out without a comparison. Each remaining document is compared with the ``NEAR``
-most central members of its keys and the ``NEAR`` before it in that order, while their classes
-differ and the bound allows a link, until a pass finds no new link. Groups of up to ``NEAR`` + 1 such
-members are thereby compared in full; in a larger one, a link between two members that are both
-unlike its centre can stay unseen if they aren't neighbours under any key they share.
+edited copies drop out without a comparison. Then again central members meet all others of their
+keys and leave, ``GROWTH`` times as many with every pass, until no key has members of several
+classes. So every two documents that share a key are compared, unless they are in one class
+already or the bound rules out a link. Only members that stay unlike each other cost a comparison
+for each pair.
 
 Words are separated by ASCII blanks, with A-Z in lower case. A text of fewer than five words is one
 shingle. Texts without words have no shingles and are linked with nothing. Rows of equal id are
@@ -39,7 +39,7 @@ from sheetwright.sinks.tables import materialize
 
 SHINGLE, CHUNKS, CHUNK = 5, 10, 4
 VALUES = CHUNKS * CHUNK
-NEAR = 8
+GROWTH = 16
 LIKELY = 16  # of 40 equal values; a pair of similarity 0.75 has fewer with odds below 1e-6
 
 _DRAW = np.random.default_rng(20_011)
@@ -193,42 +193,38 @@ def similar(left: Column, right: Column, percent: int) -> Column:
     return linked(left, right)
 
 
-def partners(groups: DataFrame, classes: DataFrame, central: int, before: int,
-             percent: int) -> DataFrame:
-    """Pairs to compare: each member of a key's group with the group's most ``central`` members
-    and those just ``before`` it, as long as their classes differ and the ``common`` shingles,
-    those that other documents hold too, are enough for a link."""
-    member = F.struct("node", "label", "n", "common")
-    order = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
-    near = F.array(*[F.nth_value(member, k).over(order) for k in range(1, central + 1)],
-                   *[F.lag(member, k).over(order) for k in range(1, before + 1)])
-
-    def possible(x: Column) -> Column:
-        enough = ((100 + percent) * F.least(x["common"], F.col("common"))
-                  >= percent * (x["n"] + F.col("n")))
-        return (x["label"] != F.col("label")) & enough
-
-    return (groups.join(classes, "node").withColumn("near", near)
-            .select("node", F.explode(F.array_distinct(F.transform(
-                F.filter("near", possible), lambda x: x["node"]))).alias("other"))
-            .select(F.least("node", "other").alias("src"),
-                    F.greatest("node", "other").alias("dst")).distinct())
-
-
-def still_open(groups: DataFrame, classes: DataFrame, documents: DataFrame, percent: int,
-               folder: str) -> DataFrame:
-    """The groups that still have pairs to compare, after each group's most central member has been
-    compared with the others: without that member, and only if the others are in several classes.
-    The shingles that each member has in common with others are counted, and members that have too
-    few of them for any link are left out."""
-    central = (groups.groupBy("key")
-               .agg(F.min(F.struct((-F.col("weight")).alias("rank"), "node")).alias("first"))
-               .select("key", F.col("first.node").alias("centre")))
-    groups = groups.join(central, "key").where("node != centre").drop("centre")
-    split = (groups.join(classes, "node").groupBy("key")
-             .agg(F.min("label").alias("one"), F.max("label").alias("two"))
-             .where("one != two").select("key"))
-    groups = materialize(groups.join(split, "key"), f"{folder}/split")
+def central_members(groups: DataFrame, parts: int) -> DataFrame:
+    """The most central member of each part of a key's group, which is dealt into ``parts`` by a
+    hash; in groups of no more members than that, every member."""
+    name = F.xxhash64("node")
+    part = F.when(F.col("size") > parts, F.pmod(name, F.lit(parts))).otherwise(name)
+    first = F.min(F.struct((-F.col("weight")).alias("rank"), "node", "label", "n", "common"))
+    return groups.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre")
+
+
+def partners(groups: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Pairs to compare: each member of a key's group with all of the group's ``centres``, as long
+    as their classes differ and the ``common`` shingles, those that other documents hold too, are
+    enough for a link."""
+    enough = ((100 + percent) * F.least("centre.common", "common")
+              >= percent * (F.col("centre.n") + F.col("n")))
+    return (groups.join(centres, "key").where((F.col("centre.label") != F.col("label")) & enough)
+            .select(F.least("node", "centre.node").alias("src"),
+                    F.greatest("node", "centre.node").alias("dst")).distinct())
+
+
+def still_open(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The groups whose members are in several classes, with their size and the members' labels."""
+    groups = groups.drop("size", "label").join(classes, "node")
+    split = (groups.groupBy("key").agg(F.min("label").alias("one"), F.max("label").alias("two"),
+                                       F.count("*").alias("size"))
+             .where("one != two").select("key", "size"))
+    return groups.join(split, "key")
+
+
+def count_common(groups: DataFrame, documents: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The groups with the number of shingles that each member has in common with others, without
+    the members that have too few of them for any link."""
     members = materialize(groups.select(F.col("node").alias("doc_id")).distinct(),
                           f"{folder}/members")
     alone = (documents.join(members, "doc_id", "left_semi")
@@ -238,7 +234,7 @@ def still_open(groups: DataFrame, classes: DataFrame, documents: DataFrame, perc
     return materialize(
         groups.join(alone, "node", "left")
         .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))).drop("alone")
-        .where(100 * F.col("common") >= percent * F.col("n")), f"{folder}/open")
+        .where(100 * F.col("common") >= percent * F.col("n")), f"{folder}/common")
 
 
 def join_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -273,19 +269,25 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
         .join(nodes.select("node", "n", F.col("n").alias("common")), "node"), f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
-    tried = None
+    tried, parts = None, 1
     for turn in count():
+        groups = materialize(still_open(groups, classes), f"{folder}/open-{turn}")
         if turn == 1:
-            groups = still_open(groups, classes, documents, percent, folder)
-        pairs = partners(groups, classes, *((NEAR, NEAR) if turn else (1, 0)), percent)
+            groups = count_common(groups, documents, percent, folder)
+            groups = materialize(still_open(groups, classes), f"{folder}/possible")
+        if groups.isEmpty():
+            break
+        centres = materialize(central_members(groups, parts), f"{folder}/centres-{turn}")
+        pairs = partners(groups, centres, percent)
         if turn:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = materialize(pairs, f"{folder}/pairs-{turn}")
         found = materialize(confirm(pairs, nodes, documents, percent), f"{folder}/links-{turn}")
-        if turn and found.isEmpty():
-            break
         tried = tried.unionByName(pairs) if turn else pairs
-        classes = materialize(join_classes(classes, found), f"{folder}/classes-{turn}")
+        if not found.isEmpty():
+            classes = materialize(join_classes(classes, found), f"{folder}/classes-{turn}")
+        groups = groups.join(centres.select("key", "centre.node"), ["key", "node"], "left_anti")
+        parts *= GROWTH
     named = nodes.join(classes, "node", "left").select(
         "n", "same", F.coalesce("label", "node").alias("component_id"))
     return (sketches.join(named, ["n", "same"], "left")

@@ -156,6 +156,17 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(group)
 
 
+def test_near_duplicates_far_from_the_centre_of_a_large_group(spark):
+    passage = " ".join(f"w{k}" for k in range(304))  # of 300 shingles
+    rests = [53 + i % 45 for i in range(200)]
+    rests[120], rests[160] = 50, 49  # only these two are short enough for 300 of 399 shingles
+    docs = spark.createDataFrame(
+        [(i, " ".join([passage, *(f"own{i}x{k}" for k in range(rest))]))
+         for i, rest in enumerate(rests)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.find_groups(docs).collect()}
+    assert found == {i: 120 if i == 160 else i for i in range(200)}
+
+
 def test_contained_items(spark):
     item = " ".join(f"i{k}" for k in range(20))
     filler = " ".join(f"f{k}" for k in range(3000))
