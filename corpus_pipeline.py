@@ -16,14 +16,19 @@ from sheetwright.session import work_path
 from sheetwright.sinks.tables import materialize
 from sheetwright.sources.tables import read_table
 
+KEEP_LANGUAGE = 0.65  # two languages that are equally likely have 0.5 each
 KEEP_QUALITY = 0.3
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents in which no language can be told, as they have no letters or no text."""
+    """Leave out documents whose language can't be told: those without letters or text, and those
+    for which no known language has a score of ``KEEP_LANGUAGE``. If no document names its language,
+    none is known, and all documents with letters stay."""
     bound_batches(spark)
-    found = language.identify(F.col("text"), language.fit(docs))
-    return docs.where(found["language"] != language.UNDETERMINED)
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.identify(F.col("text"), model)["score"] >= KEEP_LANGUAGE)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
