@@ -9,8 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwright.llm import (byte_bpe, chat, contamination, host_reputation, language, license_notices,
-                             near_duplicates, quality, token_files, top_k)
+from sheetwright.llm import (byte_bpe, chat, contamination, host_reputation, importance_sampling,
+                             language, license_notices, near_duplicates, quality, repeated_lines,
+                             token_files, top_k)
 from sheetwright.llm.arrow_text import bound_batches
 from sheetwright.llm.host_reputation import ALLOW, BLOCK, Rule
 from sheetwright.session import work_path
@@ -147,3 +148,23 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, fuzzy)), ",").alias("labels"),
         likeness.alias("score"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that three or more documents repeat: how many lines it had
+    and lost, and a digest of what is left."""
+    bound_batches(spark)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    left = repeated_lines.drop_repeated(documents)
+    whole = F.coalesce("document.text", F.lit(""))
+    return left.select(
+        "document.doc_id",
+        (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
+        "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much it reads like the benchmark, and draw a quarter."""
+    bound_batches(spark)
+    return importance_sampling.resample(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "benchmark"))
