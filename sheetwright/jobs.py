@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
 from sheetwright.plans import audit, export, ingest, models, staff, workforce
+from sheetwright.plans.column_roles import column_roles, payroll_like, unmapped_sheets
+from sheetwright.plans.foreign import field_positions, foreign_records
 from sheetwright.plans.grid_forms import lettered_to_list
-from sheetwright.plans.normalize import (data_rows, label_grid, normalize, records_with_source,
-                                         with_header_type)
+from sheetwright.plans.normalize import (as_cells, data_rows, label_grid, normalize,
+                                         records_with_source, with_header_type)
 from sheetwright.session import work_path
-from sheetwright.sinks.tables import materialize
+from sheetwright.sinks.tables import materialize, write_table
 from sheetwright.sources import uploads
 from sheetwright.sources.tables import read_table
 
@@ -360,17 +362,34 @@ def rate_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rate_anomalies(_records(spark, data_dir))
 
 
+def _named_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    layouts = _layouts(spark, data_dir)
+    return models.with_name_text(data_rows(_grid(spark, data_dir), layouts, keep_cells=True), layouts)
+
+
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One employee id for every written variant of a person, linked to source records."""
-    layouts = _layouts(spark, data_dir)
-    grid = _grid(spark, data_dir)
-    rows = models.with_name_text(data_rows(grid, layouts, keep_cells=True), layouts)
-    return models.resolve_identities(rows, normalize(grid, layouts), _staff(spark, data_dir))
+    return models.resolve_identities(_named_rows(spark, data_dir), _records(spark, data_dir),
+                                     _staff(spark, data_dir))
 
 
 def column_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted canonical field of each column of sheets with an unknown header."""
-    layouts = _layouts(spark, data_dir)
-    labeled = label_grid(_grid(spark, data_dir), layouts)
-    training = data_rows(None, layouts, labeled=labeled, keep_cells=True)
-    return models.column_roles(labeled, training, layouts)
+    """What each column holds in the sheets whose header no layout knows."""
+    labeled = _labeled(spark, data_dir)
+    known = labeled.where("header_type is not null").select("filepath", "sheet").distinct()
+    unknown = labeled.where(payroll_like()).join(known, ["filepath", "sheet"], "left_anti")
+    roles = column_roles(unknown, _named_rows(spark, data_dir))
+    return (roles.select("filepath", "sheet", F.explode("roles").alias("role"))
+            .select("filepath", "sheet", (F.col("role.column") + 1).alias("column"),
+                    F.col("role.field").alias("predicted_field"), F.col("role.fit").alias("score")))
+
+
+def normalize_foreign_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical records of the sheets whose layout nobody has described, written as a table; the
+    sheets that couldn't be mapped are listed in another one beside it."""
+    grid, out = read_table(spark, data_dir, "foreign_grid"), work_path(spark, "foreign")
+    rows = as_cells(grid).where(payroll_like())
+    roles = column_roles(rows, _named_rows(spark, data_dir))
+    positions = materialize(field_positions(roles), f"{out}/positions")
+    write_table(unmapped_sheets(grid, positions), f"{out}/unmapped_sheets")
+    return materialize(foreign_records(grid, positions), f"{out}/records")

@@ -102,18 +102,18 @@ def map_fields(rows: DataFrame, layouts: Sequence[Layout], how: str = "inner") -
     evaluated once per row and each field is a single array lookup. With ``how='left'``
     rows without a layout keep NULL fields.
     """
-    positions = F.broadcast(layout_table(rows.sparkSession, layouts))
-    joined = rows.join(positions, "layout_id", how)
-    cells = F.col("cells")
+    return fields_at(rows.join(F.broadcast(layout_table(rows.sparkSession, layouts)),
+                               "layout_id", how))
 
-    def at(field: str) -> F.Column:
-        return F.get(cells, F.col(f"_p_{field}"))
 
+def fields_at(placed: DataFrame) -> DataFrame:
+    """Replace the positions that ``layout_table`` describes by the fields found there."""
+    cells = F.col("cells")
     name = F.get(cells, F.col("_p_name"))
-    out = joined
+    out = placed
     for field in TEXT_FIELDS + DATE_FIELDS:
         column = field if field in TEXT_FIELDS else f"{field}_text"
-        value = at(field)
+        value = F.get(cells, F.col(f"_p_{field}"))
         if field in ("first_name", "last_name"):
             value = F.when(F.col("_style") == "two_columns", value)
             for style in ("last_comma_first", "first_space_last"):
