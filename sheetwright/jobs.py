@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
-from sheetwright.plans import audit, export, ingest, models, staff, workforce
+from sheetwright.plans import audit, export, ingest, models, publication, staff, workforce
 from sheetwright.plans.column_roles import column_roles, payroll_like, unmapped_sheets
 from sheetwright.plans.foreign import field_positions, foreign_records
 from sheetwright.plans.grid_forms import lettered_to_list
 from sheetwright.plans.normalize import (as_cells, data_rows, label_grid, normalize,
                                          records_with_source, with_header_type)
-from sheetwright.session import work_path
+from sheetwright.session import stable_path, work_path
+from sheetwright.sinks.published import replace_table
 from sheetwright.sinks.tables import materialize, write_table
 from sheetwright.sources import uploads
 from sheetwright.sources.tables import read_table
@@ -299,10 +300,12 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_uploads_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet of every uploaded workbook as grid rows, staged as Parquet."""
+    """Every sheet of every uploaded workbook as grid rows, in a table that each run replaces; what
+    couldn't be read is listed in another one."""
     stage = work_path(spark, "grid_stage")
     ingest.stage_uploads(_uploads(spark, data_dir), stage)
-    return ingest.staged_grid(spark, stage)
+    replace_table(ingest.staged_errors(spark, stage), stable_path(spark, "grid_errors", data_dir))
+    return replace_table(ingest.staged_grid(spark, stage), stable_path(spark, "grid", data_dir))
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,3 +396,14 @@ def normalize_foreign_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = materialize(field_positions(roles), f"{out}/positions")
     write_table(unmapped_sheets(grid, positions), f"{out}/unmapped_sheets")
     return materialize(foreign_records(grid, positions), f"{out}/records")
+
+
+# ---- the published table ------------------------------------------------------------------
+
+def withdraw_workbooks(spark: SparkSession, data_dir: str, ending: str = "2021.xlsx") -> DataFrame:
+    """Publish the records of all workbooks at a stable path, then withdraw the workbooks whose path
+    has this ``ending``. Returns the published table afterwards."""
+    root = stable_path(spark, "payroll", data_dir)
+    publication.publish_workbooks(_rows(spark, data_dir), root)
+    workbooks = _grid(spark, data_dir).select("filepath").where(F.col("filepath").endswith(ending))
+    return publication.withdraw_workbooks(spark, root, workbooks)

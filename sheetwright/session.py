@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +77,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     if base is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
     return f"{base.rstrip('/')}/sheetwright/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_path(spark: SparkSession, name: str, source: str) -> str:
+    """The path of the table ``name`` made from the data folder ``source``: the same in every run, so
+    that a run can replace what an earlier one left and readers find it."""
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
+    # Spark names a new folder below the configured one for each session
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or base
+    return f"{configured.rstrip('/')}/sheetwright/tables/{name}-{sha256(source.encode()).hexdigest()[:12]}"

@@ -36,3 +36,16 @@ def committed_folders(spark: SparkSession, root: str, prefix: str = "") -> list[
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """The values that a table written with ``partitionBy(column)`` has folders for."""
+    fs, hroot = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(hroot) if status.isDirectory()]
+    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+
+def committed_at(spark: SparkSession, folder: str) -> int:
+    """When a folder was marked complete, by its storage's clock."""
+    fs, marker = _fs(spark, f"{folder}/_SUCCESS")
+    return fs.getFileStatus(marker).getModificationTime()

@@ -23,9 +23,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     spark: SparkSession = df.sparkSession
     return spark.read.parquet(path)
-
-
-def stage(df: DataFrame, path: str, reuse: bool = True) -> DataFrame:
-    """Write ``df`` unless the stage already exists (``reuse``), then read the stage."""
-    df.write.mode("ignore" if reuse else "errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -21,9 +21,10 @@ from sheetwright.plans.grid_forms import lettered_to_list
 from sheetwright.plans.normalize import (DATE_FIELDS, as_cells, data_rows, label_grid,
                                          map_fields, records_with_source, under_header,
                                          with_header_type)
-from sheetwright.session import work_path
+from sheetwright.session import stable_path, work_path
 from sheetwright.sinks import tables as table_sinks
 from sheetwright.sinks import workbooks
+from sheetwright.sinks.published import replace_table, reuse_table
 from sheetwright.sources import tables as table_sources
 from sheetwright.sources import uploads
 
@@ -65,8 +66,8 @@ def provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged grid written as a new Parquet table and read back."""
-    return table_sinks.materialize(_grid(spark, data_dir), work_path(spark, "grid_copy"))
+    """The staged grid in a Parquet table that each run replaces."""
+    return replace_table(_grid(spark, data_dir), stable_path(spark, "grid_copy", data_dir))
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,8 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the grid, then stage it again: the second call reuses the first stage."""
-    path = work_path(spark, "grid_stage")
-    table_sinks.stage(_grid(spark, data_dir), path)
-    return table_sinks.stage(_grid(spark, data_dir), path)
+    """The grid as staged by an earlier run, if one got to its end; else staged now."""
+    return reuse_table(_grid(spark, data_dir), stable_path(spark, "grid_stage", data_dir))
 
 
 def ndjson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
