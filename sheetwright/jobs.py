@@ -353,6 +353,21 @@ def export_payroll_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.export_archives(manifest, f"{out}/archives", f"{out}/archive_manifest")
 
 
+def clean_uploaded_workbooks(spark: SparkSession, data_dir: str, layout_id: int = 3,
+                             rows_per_sheet: int = 50) -> DataFrame:
+    """Rewrite the upload folder as clean workbooks in one layout, and read them back as a grid.
+    Files that couldn't be read are listed in a table beside the workbooks."""
+    stage, out = work_path(spark, "grid_stage"), work_path(spark, "clean")
+    layouts = _layouts(spark, data_dir)
+    records = ingest.ingest(_uploads(spark, data_dir), layouts, stage, f"{out}/records")
+    write_table(ingest.staged_errors(spark, stage), f"{out}/unreadable")
+    export.clean_workbooks(records, layouts, layout_id, f"{out}/workbooks", rows_per_sheet)
+    written = uploads.read_upload_folder(spark, f"{out}/workbooks", glob="*.xlsx")
+    inside = F.substring_index("path", f"/{out.rsplit('/', 1)[1]}/workbooks/", -1)
+    return uploads.grid_rows(uploads.scan_workbooks(uploads.workbook_members(
+        written.withColumn("path", inside))))
+
+
 def roundtrip_export_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.roundtrip_check(_staff(spark, data_dir), _layouts(spark, data_dir),
                                   _domains(spark, data_dir))

@@ -4,7 +4,7 @@ Rendering is all Column expressions: every row picks its layout's workbook and s
 from the templates, its cells follow the layout's fields (names composed, dates written as
 serial days, ``row_id`` = sheet row - 1), and rows are numbered inside their sheet by the
 distributed ``sequence_numbers`` operator rather than one window per sheet. Only the final
-file writing runs in Python, one task per workbook (``sinks.workbooks``).
+file writing runs in Python, sheet by sheet (``sinks.workbooks``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from sheetwright.operators.sequence import sequence_numbers
 from sheetwright.plans import staff as staff_plans
 from sheetwright.plans.normalize import RECORD_KEY, normalize
 from sheetwright.sinks import workbooks
+from sheetwright.sinks.tables import materialize
 
 GRID_COLUMNS = ("filepath", "sheet", "row", "cells")
 
@@ -56,13 +57,14 @@ def sheet_names(layouts: Sequence[Layout], layout_id: Column, date: Column) -> t
     return filepath, fill_template(sh, "n", fortnight(date))
 
 
-def render_grid(rows: DataFrame, layouts: Sequence[Layout],
-                periods: DataFrame | None = None) -> DataFrame:
+def render_grid(rows: DataFrame, layouts: Sequence[Layout], periods: DataFrame | None = None,
+                rows_per_sheet: int = workbooks.MAX_SHEET_ROWS) -> DataFrame:
     """Rows with canonical fields and ``layout_id`` -> list-form grid with ``sheet_order``.
 
     Row 1 of every sheet is the layout's header; rows follow from row 2, ordered by
-    (first_name, last_name, dob, date), NULLs last. ``periods`` (layout_id, year, fortnight)
-    adds header-only sheets for periods without rows.
+    (first_name, last_name, dob, date), NULLs last. A period of more rows than ``rows_per_sheet``,
+    header included, continues in further sheets, named like the first with " (2)" and so on.
+    ``periods`` (layout_id, year, fortnight) adds header-only sheets for periods without rows.
     """
     dated = rows.where(F.col("date").isNotNull())
     filepath, sheet = sheet_names(layouts, F.col("layout_id"), F.col("date"))
@@ -70,12 +72,14 @@ def render_grid(rows: DataFrame, layouts: Sequence[Layout],
               .withColumn("sheet_order", fortnight(F.col("date"))))
     order = [F.col(c).asc_nulls_last() for c in RECORD_KEY]
     numbered = sequence_numbers(placed, order, "_seq", by=["filepath", "sheet"])
-    numbered = numbered.withColumn("row", F.col("_seq") + 1)
+    room, at = F.lit(rows_per_sheet - 1), F.col("_seq") - 1
+    more = F.when(at >= room, F.format_string(" (%d)", F.floor(at / room) + 1)).otherwise("")
+    numbered = numbered.withColumns({"row": at % room + 2, "sheet": F.concat("sheet", more)})
     cells = _by_layout(layouts, F.col("layout_id"),
                        lambda l: F.array(*[_field_cell(f) for f in l.fields]))
     data = numbered.select("filepath", "sheet", "row", cells.alias("cells"), "sheet_order")
 
-    sheets = placed.select("filepath", "sheet", "sheet_order", "layout_id").distinct()
+    sheets = numbered.where("row = 2").select("filepath", "sheet", "sheet_order", "layout_id")
     if periods is not None:
         day = F.make_date(F.col("year"), F.lit(1), F.lit(1))
         first_day = F.date_add(day, (F.col("fortnight") * 14 - 1).cast("int"))
@@ -92,12 +96,25 @@ def render_grid(rows: DataFrame, layouts: Sequence[Layout],
     return headers.unionByName(data)
 
 
-def relayout_records(records: DataFrame, layouts: Sequence[Layout], layout_id: int = 2) -> DataFrame:
-    """All dated records as sheet grids in one chosen layout: a workbook per year and a sheet
-    per fortnight, header in row 1."""
+def in_one_layout(records: DataFrame, layouts: Sequence[Layout], layout_id: int,
+                  rows_per_sheet: int = workbooks.MAX_SHEET_ROWS) -> DataFrame:
+    """All dated records as a grid in one chosen layout, with ``sheet_order``: a workbook per year
+    and a sheet per fortnight."""
     layout_by_id(layouts, layout_id)
-    grid = render_grid(records.withColumn("layout_id", F.lit(layout_id)), layouts)
-    return grid.select(*GRID_COLUMNS)
+    return render_grid(records.withColumn("layout_id", F.lit(layout_id)), layouts,
+                       rows_per_sheet=rows_per_sheet)
+
+
+def relayout_records(records: DataFrame, layouts: Sequence[Layout], layout_id: int = 2) -> DataFrame:
+    """The sheets that ``in_one_layout`` gives, as a plain grid."""
+    return in_one_layout(records, layouts, layout_id).select(*GRID_COLUMNS)
+
+
+def clean_workbooks(records: DataFrame, layouts: Sequence[Layout], layout_id: int, out_root: str,
+                    rows_per_sheet: int = workbooks.MAX_SHEET_ROWS) -> DataFrame:
+    """Write all dated records as workbooks in one layout under ``out_root``; returns the manifest."""
+    grid = in_one_layout(records, layouts, layout_id, rows_per_sheet)
+    return materialize(workbooks.write_workbooks(grid, out_root), f"{out_root}-manifest")
 
 
 def _by_layout_unit(layouts: Sequence[Layout]) -> Column:

@@ -49,3 +49,12 @@ def committed_at(spark: SparkSession, folder: str) -> int:
     """When a folder was marked complete, by its storage's clock."""
     fs, marker = _fs(spark, f"{folder}/_SUCCESS")
     return fs.getFileStatus(marker).getModificationTime()
+
+
+def open_storage(uri: str):
+    """For tasks: (file system, path) of a local path, a 'file:' URI or any URI pyarrow knows."""
+    from pyarrow import fs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)

@@ -23,7 +23,6 @@ from sheetwright.plans.normalize import (DATE_FIELDS, as_cells, data_rows, label
                                          with_header_type)
 from sheetwright.session import stable_path, work_path
 from sheetwright.sinks import tables as table_sinks
-from sheetwright.sinks import workbooks
 from sheetwright.sinks.published import replace_table, reuse_table
 from sheetwright.sources import tables as table_sources
 from sheetwright.sources import uploads
@@ -94,12 +93,8 @@ def ndjson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """All canonical records written as workbooks in one layout; the file manifest."""
-    grid = export.relayout_records(_records(spark, data_dir), _layouts(spark, data_dir))
-    out = work_path(spark, "relayout")
-    manifest = workbooks.write_workbooks(
-        grid.withColumn("sheet_order", F.regexp_extract("sheet", r"(\d+)$", 1).cast("int")),
-        f"{out}/workbooks")
-    return table_sinks.materialize(manifest, f"{out}/manifest")
+    return export.clean_workbooks(_records(spark, data_dir), _layouts(spark, data_dir), 2,
+                                  f"{work_path(spark, 'relayout')}/workbooks")
 
 
 def archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:

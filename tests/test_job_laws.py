@@ -119,7 +119,7 @@ def test_upload_scans_match_direct_reading(spark):
                         want_errors.add((filepath, sheet.name, "unreadable_workbook"))
                         continue
                     want_sheets.add((filepath, sheet.name, sheet.index, sheet.dimension))
-                    want_rows += len(rows)
+                    want_rows += len(list(rows))
             except xlsx.WorkbookError:
                 want_errors.add((filepath, None, "unreadable_workbook"))
     assert set(map(tuple, jobs.sheet_catalog(spark, d).collect())) == want_sheets
