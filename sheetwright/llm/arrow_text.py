@@ -8,15 +8,17 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
-BATCH_ROWS = 1000
+BATCH_ROWS, BATCH_BYTES = 1000, 16 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send at most ``BATCH_ROWS`` texts to Python at a time in this session, so that a run of
-    very long texts doesn't make a batch outgrow a worker's memory."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key)) > BATCH_ROWS or int(spark.conf.get(key)) <= 0:
-        spark.conf.set(key, str(BATCH_ROWS))
+    """Send at most ``BATCH_ROWS`` texts and about ``BATCH_BYTES`` to Python at a time in this
+    session, so that a run of very long texts doesn't make a batch outgrow a worker's memory."""
+    for what, most in (("Records", BATCH_ROWS), ("Bytes", BATCH_BYTES)):
+        key = f"spark.sql.execution.arrow.max{what}PerBatch"
+        set_to = int(str(spark.conf.get(key, "-1")).removesuffix("b"))
+        if not 0 < set_to <= most:
+            spark.conf.set(key, str(most))
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:

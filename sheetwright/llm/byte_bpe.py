@@ -33,7 +33,7 @@ from sheetwright.llm.arrow_text import slices, strings
 # How byte-level vocabularies split text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 300_000
 LONGEST_KEPT = 64
 
 _LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")

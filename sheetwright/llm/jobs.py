@@ -84,7 +84,7 @@ def score_quality(spark: SparkSession, data_dir: str, keep_from: float = 0.3) ->
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     held_out = _remainder(5) == 0
-    model = quality.fit(documents.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = quality.fit(documents, labels.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"),
                              quality.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= keep_from).cast("int")))

@@ -93,12 +93,15 @@ def packed_presence(text: Column) -> Column:
 
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang",
-        per_language: int = 300, landmarks: int = 200, ridge: float = 1e-2) -> LanguageModel:
+        per_language: int = 300, most_languages: int = 40, landmarks: int = 200,
+        ridge: float = 1e-2) -> LanguageModel:
     """Learn from at most ``per_language`` texts of each language, of which ``landmarks`` in
-    all are the landmarks. Only their packed presence vectors reach the driver."""
+    all are the landmarks. Only their packed presence vectors reach the driver. Of more than
+    ``most_languages`` different labels the most frequent ones count, so that a column full of
+    misspelt labels can't outgrow the driver."""
     sample = sample_by_label(
         labelled.select(F.col(text).alias("text"), F.col(language).alias("label"))
-        .where(F.col("text").rlike(r"\p{L}")), per_language)
+        .where(F.col("text").rlike(r"\p{L}")), per_language, most_languages)
     rows = sorted((row["label"], bytes(row["grams"])) for row in
                   sample.select("label", packed_presence(F.col("text")).alias("grams")).collect())
     languages = sorted({label for label, _ in rows})

@@ -17,11 +17,12 @@ edited copies drop out without a comparison. Then again central members meet all
 keys and leave, ``GROWTH`` times as many with every pass, until no key has members of several
 classes. So every two documents that share a key are compared, unless they are in one class
 already or the bound rules out a link. Only members that stay unlike each other cost a comparison
-for each pair.
+for each pair. Copies share many keys; a pair meets under the first of them alone.
 
 Words are separated by ASCII blanks, with A-Z in lower case. A text of fewer than five words is one
-shingle. Texts without words have no shingles and are linked with nothing. Rows of equal id are
-one document, with the smallest set hash's text; rows without an id are left out.
+shingle. Texts without words have no shingles and are linked with nothing. Repeated rows count once.
+Ids name one text each: different texts under one id are taken for linked. Rows without an id are
+left out.
 """
 
 from collections.abc import Iterator
@@ -96,9 +97,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def sketch(text: Column) -> Column:
-    """Of each text's shingle set the size, a hash and the signature."""
+    """Of each text's shingle set the size, a hash and the signature, a 64-bit integer a chunk."""
 
-    @F.arrow_udf("struct<n: long, same: long, signature: binary>")
+    @F.arrow_udf("struct<n: long, same: long, signature: array<long>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             sizes, same, signatures = [], [], []
@@ -111,21 +112,22 @@ def sketch(text: Column) -> Column:
                     for a in range(0, len(shingles), 1 << 16):
                         some = shingles[a:a + (1 << 16)]
                         values = np.minimum(values, [(some * f).min() for f in FACTORS])
-                    signatures.append((mix(values) & np.uint64(0xFFFF)).astype("<u2").tobytes())
+                    signatures.append((mix(values) & np.uint64(0xFFFF)).astype("<u2").view("<i8"))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(same, pa.int64()),
-                 pa.array(signatures, pa.binary())], ["n", "same", "signature"])
+                 pa.array(signatures, pa.list_(pa.int64()))], ["n", "same", "signature"])
 
     return sketches(text)
 
 
 def chunk_keys(signature: Column) -> Column:
-    """The keys of a signature: each chunk without each of its values."""
+    """The keys of a signature: each chunk without each of its values. Key ``place`` leaves out value
+    ``place % CHUNK`` of chunk ``place // CHUNK``."""
 
     @F.arrow_udf("array<long>")
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch.to_pylist()), "<u2").astype(np.uint64)
+            values = batch.flatten().to_numpy().astype("<i8").view("<u2").astype(np.uint64)
             chunks = values.reshape(-1, CHUNKS, 1, CHUNK)
             left_out = np.eye(CHUNK, dtype=bool)
             spread = np.where(left_out, np.uint64(1 << 16), chunks) + np.uint64(1)
@@ -138,16 +140,23 @@ def chunk_keys(signature: Column) -> Column:
     return keys(signature)
 
 
-def equal_values(left: Column, right: Column) -> Column:
-    """How many values two signatures have in common."""
+def unlike(chunk: Column, value: int) -> Column:
+    """Whether two chunks, of which ``chunk`` is the exclusive or, differ in a value."""
+    return chunk.bitwiseAND(0xFFFF << 16 * value if value < 3 else -1 << 48) != 0
 
-    @F.arrow_udf("int")
-    def equal(a: pa.Array, b: pa.Array) -> pa.Array:
-        one, two = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, VALUES)
-                    for x in (a, b))
-        return pa.array((one == two).sum(axis=1).astype(np.int32))
 
-    return equal(left, right)
+def meet_first(left: Column, right: Column, place: Column) -> Column:
+    """Whether two signatures that share the key ``place`` share none before it, and have enough
+    values in common for a link."""
+    differing = F.zip_with(left, right, lambda a, b: sum(
+        (unlike(a.bitwiseXOR(b), value).cast("int") for value in range(CHUNK)), F.lit(0)))
+    chunk, value = F.floor(place / CHUNK).cast("int"), place % CHUNK
+    here = F.get(left, chunk).bitwiseXOR(F.get(right, chunk))
+    first = F.when(value == 0, True)
+    for v in range(1, CHUNK):  # without a difference at the value left out, key 0 of the chunk fits too
+        first = first.when(value == v, unlike(here, v))
+    return (first & ~F.exists(F.slice(differing, 1, chunk), lambda n: n <= 1)
+            & (F.aggregate(differing, F.lit(0), lambda total, n: total + n) <= VALUES - LIKELY))
 
 
 def shingle_column(text: Column) -> Column:
@@ -198,7 +207,8 @@ def central_members(groups: DataFrame, parts: int) -> DataFrame:
     hash; in groups of no more members than that, every member."""
     name = F.xxhash64("node")
     part = F.when(F.col("size") > parts, F.pmod(name, F.lit(parts))).otherwise(name)
-    first = F.min(F.struct((-F.col("weight")).alias("rank"), "node", "label", "n", "common"))
+    first = F.min(F.struct((-F.col("weight")).alias("rank"), "node", "label", "n", "common",
+                           "signature"))
     return groups.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre")
 
 
@@ -208,7 +218,9 @@ def partners(groups: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
     enough for a link."""
     enough = ((100 + percent) * F.least("centre.common", "common")
               >= percent * (F.col("centre.n") + F.col("n")))
-    return (groups.join(centres, "key").where((F.col("centre.label") != F.col("label")) & enough)
+    first = meet_first(F.col("centre.signature"), F.col("signature"), F.col("place"))
+    return (groups.join(centres, (groups["key"] == centres["key"])
+                        & (F.col("centre.label") != F.col("label")) & enough & first)
             .select(F.least("node", "centre.node").alias("src"),
                     F.greatest("node", "centre.node").alias("dst")).distinct())
 
@@ -260,16 +272,17 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
     nodes = materialize(sketches.where("n > 0").groupBy("n", "same")
                         .agg(F.min_by("signature", "doc_id").alias("signature"),
                              F.min("doc_id").alias("node")), f"{folder}/nodes")
-    keyed = nodes.select("node", F.explode(chunk_keys(F.col("signature"))).alias("key"))
+    keyed = nodes.select("node", F.posexplode(chunk_keys(F.col("signature"))).alias("place", "key"))
     size = F.count("*").over(Window.partitionBy("key"))
     groups = materialize(keyed.withColumn("size", size).where("size > 1"), f"{folder}/keys")
     weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
     groups = materialize(
-        groups.select("key", "node").join(weights, "node")
-        .join(nodes.select("node", "n", F.col("n").alias("common")), "node"), f"{folder}/groups")
+        groups.select("key", "place", "node").join(weights, "node")
+        .join(nodes.select("node", "n", F.col("n").alias("common"), "signature"), "node"),
+        f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
-    tried, parts = None, 1
+    parts = 1
     for turn in count():
         groups = materialize(still_open(groups, classes), f"{folder}/open-{turn}")
         if turn == 1:
@@ -278,12 +291,8 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
         if groups.isEmpty():
             break
         centres = materialize(central_members(groups, parts), f"{folder}/centres-{turn}")
-        pairs = partners(groups, centres, percent)
-        if turn:
-            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
-        pairs = materialize(pairs, f"{folder}/pairs-{turn}")
-        found = materialize(confirm(pairs, nodes, documents, percent), f"{folder}/links-{turn}")
-        tried = tried.unionByName(pairs) if turn else pairs
+        pairs = materialize(partners(groups, centres, percent), f"{folder}/pairs-{turn}")
+        found = materialize(confirm(pairs, documents, percent), f"{folder}/links-{turn}")
         if not found.isEmpty():
             classes = materialize(join_classes(classes, found), f"{folder}/classes-{turn}")
         groups = groups.join(centres.select("key", "centre.node"), ["key", "node"], "left_anti")
@@ -295,25 +304,15 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
                     F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def confirm(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Of pairs ``src``, ``dst`` those whose whole shingle sets are similar enough. Sets that are
-    too unlike in size or signature aren't fetched."""
+def confirm(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Of pairs ``src``, ``dst`` those whose whole shingle sets are similar enough."""
     folder = work_path(pairs.sparkSession, "confirm")
-    left = nodes.select(F.col("node").alias("src"), F.col("n").alias("a"),
-                        F.col("signature").alias("x"))
-    right = nodes.select(F.col("node").alias("dst"), F.col("n").alias("b"),
-                         F.col("signature").alias("y"))
-    likely = materialize(
-        pairs.join(left, "src").join(right, "dst")
-        .where(100 * F.least("a", "b") >= percent * F.greatest("a", "b"))
-        .where(equal_values(F.col("x"), F.col("y")) >= LIKELY).select("src", "dst"),
-        f"{folder}/likely")
-    wanted = materialize(likely.select(F.col("src").alias("doc_id")).union(likely.select("dst"))
+    wanted = materialize(pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst"))
                          .distinct(), f"{folder}/wanted")
     sets = materialize(documents.join(wanted, "doc_id", "left_semi")
                        .select("doc_id", shingle_column(F.col("text")).alias("shingles")),
                        f"{folder}/sets")
-    return (likely.join(sets.toDF("src", "x"), "src").join(sets.toDF("dst", "y"), "dst")
+    return (pairs.join(sets.toDF("src", "x"), "src").join(sets.toDF("dst", "y"), "dst")
             .where(similar(F.col("x"), F.col("y"), percent)).select("src", "dst"))
 
 

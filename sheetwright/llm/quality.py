@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwright.llm.arrow_text import raw_bytes, slices
-from sheetwright.llm.labelled_sample import sample_by_label
+from sheetwright.llm.labelled_sample import sample_ids
 
 FILTERS, TAPS, STRIDE, HALF = 16, 8, 4, 256
 SYMBOLS = 512
@@ -142,13 +142,16 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 14, steps: int =
     return model
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality",
-        per_label: int = 1200, window: int = 6000) -> QualityModel:
-    """Learn from at most ``per_label`` texts of each label, 0 and 1, and from at most
-    ``window`` characters at a random place in each."""
-    sample = sample_by_label(
-        labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-        .where("label in (0, 1)"), per_label)
+def fit(documents: DataFrame, labels: DataFrame, document_id: str = "doc_id", text: str = "text",
+        label: str = "quality", per_label: int = 1200, window: int = 6000) -> QualityModel:
+    """Learn from the texts of at most ``per_label`` documents of each label, 0 and 1, and from at
+    most ``window`` characters at a random place in each. The documents are chosen from ``labels``
+    alone, and only their texts are moved."""
+    chosen = sample_ids(labels.select(F.col(document_id).alias("id"),
+                                      F.col(label).cast("int").alias("label"))
+                        .where("label in (0, 1)"), per_label)
+    sample = (documents.select(F.col(document_id).alias("id"), F.col(text).alias("text"))
+              .where("text is not null").join(F.broadcast(chosen), "id"))
     room = F.greatest(F.length("text") - window, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
     rows = sorted((row["part"].encode(), row["label"]) for row in

@@ -95,7 +95,11 @@ def test_quality_learns_noise_and_scores_odd_texts(spark, odd):
     # made up for the test: clean and noisy sentences
     rows = [(f"a quiet sentence about day {i} and night", 1) for i in range(60)]
     rows += [(f"a&&& noisy%%% sentence### about{i} day*** and&&& night$$$", 0) for i in range(60)]
-    model = quality.fit(spark.createDataFrame(rows, "text string, quality int"))
+    documents = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)] + [(None, "x")],
+                                      "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(rows)]
+                                   + [(None, 1), (999, 0), (0, None)], "doc_id long, quality int")
+    model = quality.fit(documents, labels)
     tried = spark.createDataFrame([("some other sentence about things",),
                                    ("some%%% other&&& sentence### about*** things",)], "text string")
     good, bad = (row[0] for row in tried.select(quality.score(F.col("text"), model)).collect())
