@@ -34,8 +34,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are improbable to be of good quality."""
     bound_batches(spark)
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality.score(F.col("text"), model) >= KEEP_QUALITY)
 
 
