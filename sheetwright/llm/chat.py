@@ -12,8 +12,9 @@ more backslash where there are some already, so that reading takes away exactly
 added. Roles are written as in a url's query.
 
 Null roles and texts are empty, and null scores are 0. A reply to an unknown message starts a
-tree, as does a message without a parent. Messages that reply to each other in a circle belong
-to no path. Only DataFrame functions run here.
+tree, as does a message without a parent. Messages that reply to each other in a circle, and all
+replies to them, belong to no path. Rows that repeat a message's id are replies of their own, and
+what follows them follows each. Only DataFrame functions run here.
 """
 
 import re
@@ -57,8 +58,8 @@ def paths(messages: DataFrame) -> DataFrame:
     found = (ids.alias("m").join(parents.alias("p"), F.expr(
         "m.tree <=> p.tree and m.message = p.message"), "left_anti")
         .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("above")))
-    distance = 1
-    while not up.isEmpty():
+    distance, longest = 1, ids.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    while distance <= longest and not up.isEmpty():
         higher = (found.alias("f").join(up.alias("u"), F.expr(
             "f.tree <=> u.tree and f.message = u.message"))
             .select("f.tree", "f.leaf", F.col("u.ancestor").alias("message"),
@@ -68,7 +69,9 @@ def paths(messages: DataFrame) -> DataFrame:
             "a.tree <=> b.tree and a.ancestor = b.message"))
             .select("a.tree", "a.message", "b.ancestor")).checkpoint()
         distance *= 2
-    return found
+    # whoever has an ancestor further up than there are messages goes round in a circle
+    return found.alias("f").join(up.alias("u"), F.expr(
+        "f.tree <=> u.tree and f.leaf = u.message"), "left_anti")
 
 
 def format_chats(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -11,11 +11,14 @@ item that a document contains lacks at most (1 - t) * 2^k of them there, so a si
 more can't be missed; from ``LONGEST`` on, the odds of a miss are below (1 - t) ^ LONGEST.
 Candidates are then checked on all shingles.
 
-Words are runs of letters and digits in lower case. A text of fewer than five words is one
-shingle; a text without words has none and matches nothing. Documents of equal id are judged as
+Words are runs of letters and digits in lower case. An item of fewer than five words is one shingle,
+which is looked up among the runs of as many words in the documents; a text without words has none
+and matches nothing. Documents of equal id are judged as
 one. Only DataFrame functions run here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,21 +30,38 @@ LONGEST = 64
 BROADCAST_ROWS = 1_000_000
 
 
-def shingle_rows(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """One row (``key``, ``shingle``) for each place of a shingle, hashed."""
+def shingle_rows(rows: DataFrame, key: str, text: str, lengths: Sequence[int] = ()) -> DataFrame:
+    """One row (``key``, ``shingle``) for each place of a shingle, hashed. Texts of fewer than five
+    words are one shingle. Runs of the further ``lengths``, under five words, are listed as well."""
     cleaned = F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " "))
     words = rows.select(F.col(key).alias(key), F.split(cleaned, " ").alias("words"))
-    starts = F.when(F.size("words") >= SHINGLE,
-                    F.sequence(F.lit(0), F.size("words") - SHINGLE)).otherwise(
-        F.when(F.col("words")[0] != "", F.array(F.lit(0))))
-    placed = words.select(key, "words", F.explode(starts).alias("at"))
+    count = F.when(F.col("words")[0] != "", F.size("words"))
+
+    def places(length: Column | int) -> Column:
+        return F.when(count >= length, F.transform(
+            F.sequence(F.lit(0), count - length),
+            lambda at: F.struct(at.alias("at"), F.lit(length).cast("int").alias("length")
+                                if isinstance(length, int) else length.alias("length"))))
+
+    runs = [places(F.least(count, F.lit(SHINGLE)))]
+    runs += [F.when(count > length, places(length)) for length in lengths]
+    empty = F.array().cast("array<struct<at: int, length: int>>")
+    placed = words.select(key, "words", F.explode(
+        F.concat(*[F.coalesce(run, empty) for run in runs])).alias("run"))
 
     def word(k: int) -> Column:
-        return F.get("words", F.col("at") + k)
+        return F.when(F.col("run.length") > k, F.get("words", F.col("run.at") + k))
 
     return placed.select(key, F.xxhash64(*[word(k) for k in range(SHINGLE)]).alias("shingle"))
 
 
+def short_lengths(items: DataFrame) -> list[int]:
+    """How many words the items of fewer than five words have."""
+    words = F.size(F.split(F.trim(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " ")), " "))
+    return sorted(row[0] for row in items.where("text is not null").select(words.alias("n"))
+                  .where(F.col("n") < SHINGLE).distinct().collect())
+
+
 def signatures(items: DataFrame, threshold: float) -> DataFrame:
     """The smallest shingle hashes of each item, as many as its size partition asks for."""
     largest = F.pow(F.lit(2.0), F.ceil(F.log2("n_shingles")))
@@ -71,14 +91,15 @@ def find_contained(documents: DataFrame, items: DataFrame, threshold: float = 0.
     known = materialize(known.withColumn("n_shingles", sizes), f"{folder}/items")
 
     signature = materialize(signatures(known, threshold), f"{folder}/signatures")
-    found = (shingle_rows(documents, "doc_id", "text").join(_small(signature), "shingle")
+    short = short_lengths(items)
+    found = (shingle_rows(documents, "doc_id", "text", short).join(_small(signature), "shingle")
              .select("doc_id", "item_id").distinct())
     candidates = materialize(found, f"{folder}/candidates")
 
     # Written first, so that Spark knows how large the candidates are when it plans the join.
     suspects = candidates.select(F.col("doc_id").alias("suspect")).distinct()
     again = documents.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")), "left_semi")
-    shared = (shingle_rows(again, "doc_id", "text").join(_small(known), "shingle")
+    shared = (shingle_rows(again, "doc_id", "text", short).join(_small(known), "shingle")
               .groupBy("doc_id", "item_id", "n_shingles")
               .agg(F.count_distinct("shingle").alias("n_shared")))
     pairs = candidates.select(F.col("doc_id").alias("d"), F.col("item_id").alias("i"))

@@ -39,10 +39,11 @@ class Notice:
 PHRASES = (Notice("gnu general public license", "gpl"), Notice("apache license", "apache"),
            Notice("cc by", "cc-by"), Notice("mit license", "mit"))
 
+# Short words take no errors: "it license" and "bit license" are no notices.
 NOTICES = (Notice("gnu general public license", "gpl", 3),
            Notice("gnu lesser general public license", "lgpl", 3),
            Notice("mozilla public license", "mpl", 2),
-           Notice("apache license", "apache", 1), Notice("mit license", "mit", 1),
+           Notice("apache license", "apache", 1), Notice("mit license", "mit"),
            Notice("creative commons attribution", "cc-by", 3),
            Notice("permission is hereby granted free of charge", "mit", 4),
            Notice("redistribution and use in source and binary forms", "bsd", 4))

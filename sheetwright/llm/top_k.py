@@ -11,8 +11,9 @@ is negative. That leaves two states of the lists for all queries, so the bounds
 queries and a block of vectors are matrix products.
 
 Vectors are compared in blocks of bounded size. Components are multiplied by ``scale`` and rounded
-down; beyond +-2^24 they are cut. Vectors that are null, empty, or hold null or non-finite
-components take no part, nor do pairs of different length. Ties go to the smaller id.
+down. Vectors that are null, empty, or hold null or non-finite components take no part, nor do pairs
+of different length. Ties go to the smaller id. Rows of equal id are the same vector's; a query's rows
+share its ranks. Components and scores beyond 64 bits count as the largest or smallest that fit.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 BLOCK, QUERIES = 8192, 512
 DEPTHS = (0.4, 0.7)
 FEW = 0.02
-LARGEST = 1 << 24
+LARGEST = float(1 << 62)
 
 
 def bounds(queries: np.ndarray, vectors: np.ndarray, ranks: np.ndarray, ordered: np.ndarray,
@@ -57,6 +58,9 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     # sums of whole numbers up to 2^53 are exact; beyond, bounds keep a margin for rounding
     margin = np.abs(wanted).max(initial=0) * np.abs(wide).max(initial=0) * wide.shape[1]
     margin = 0.0 if margin < 2 ** 53 else margin * 2.0 ** -48
+    exact = vectors, queries
+    if np.abs(wanted).sum(axis=1).max(initial=0) * np.abs(wide).max(initial=0) >= 2.0 ** 62:
+        exact = vectors.astype(object), queries.astype(object)
     left = ~own
     for share in DEPTHS:
         depth = max(1, int(share * len(vectors)))
@@ -70,7 +74,9 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     found = []
     for q in range(len(queries)):
         at = np.flatnonzero(left[q])
-        scores = vectors[at] @ queries[q]
+        scores = exact[0][at] @ exact[1][q]
+        if scores.dtype == object:
+            scores = np.array([max(-(1 << 63) + 1, min((1 << 63) - 1, x)) for x in scores], np.int64)
         best = np.lexsort((ids[at], -scores))[:k]
         found.append((np.full(len(best), query_ids[q]), ids[at][best], scores[best]))
     return tuple(np.concatenate(column) for column in zip(*found))
@@ -99,7 +105,8 @@ def search(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 2
 
     blocks = _packed(whole(candidates), BLOCK, "block")
     asked = _packed(whole(queries), QUERIES, "part").select(
-        "width", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
+        "width", "part", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
+    parts = asked.groupBy("width").agg(F.max("part").alias("last_part"))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,8 +119,10 @@ def search(candidates: DataFrame, queries: DataFrame, k: int = 5, scale: int = 2
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found],
                                                  ["query_id", "vec_id", "score"])
 
-    # every block of queries meets every block of vectors of the same length
-    pairs = asked.join(blocks, "width").select("query_ids", "query_values", "ids", "values")
+    # every block of queries meets every block of vectors of the same length, under its own part
+    dealt = blocks.join(parts, "width").withColumn("part", F.explode(F.sequence(
+        F.lit(0), F.col("last_part"))))
+    pairs = asked.join(dealt, ["width", "part"]).select("query_ids", "query_values", "ids", "values")
     found = (pairs.repartition(F.xxhash64(F.col("ids")[0], F.col("query_ids")[0]))
              .mapInArrow(best, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -27,6 +27,13 @@ def test_best_branch_of_a_reply_tree(spark):
     assert chat.format_chats(messages.limit(0)).count() == 0
 
 
+def test_replies_in_a_circle_belong_to_no_path(spark):
+    rows = [("t", 1, 2), ("t", 2, 1), ("t", 3, 2), ("t", 4, 4), ("u", 1, None), ("u", 2, 1)]
+    messages = spark.createDataFrame(rows, "tree string, message long, parent long")
+    assert {(r["tree"], r["leaf"], r["message"]) for r in chat.paths(messages).collect()} == {
+        ("u", 2, 1), ("u", 2, 2)}
+
+
 def test_long_chain_is_one_path(spark):
     turns = spark.range(100).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"),
                                     F.lit("user").alias("role"), F.lit("x").alias("text"))
@@ -65,3 +72,11 @@ def test_top_k_against_brute_force(spark):
         assert [found[q, r + 1] for r in range(5)] == [(i, scores[i]) for i in best]
     assert len(found) == 75
     assert top_k.search(table.limit(0), table).count() == 0
+
+
+def test_large_components_rank_right(spark):
+    rows = [(0, [1e6, 0.0]), (1, [2e5, 5e9]), (2, [3e5, 0.0]), (3, [-1e300, 1.0]), (4, [4e5, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k.search(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [row["vec_id"] for row in found] == [4, 2, 1, 3]
+    assert [row["score"] for row in found[:3]] == [65536 * int(x * 1e6) for x in (4e5, 3e5, 2e5)]

@@ -110,7 +110,8 @@ def test_quality_learns_noise_and_scores_odd_texts(spark, odd):
 
 def test_license_notices(spark, odd):
     text = "Ünder the  GNU\nGeneral-Public license. And the GNU Genral Publik License, or CC-BY."
-    rows = spark.createDataFrame([(text,), ("commit licenses",)], "text string")
+    rows = spark.createDataFrame([(text,), ("commit licenses, an IT license, a bit license",)],
+                                 "text string")
     found, other = (row[0] for row in rows.select(license_notices.scan(F.col("text"))).collect())
     assert found["n_words"] == 15
     assert [(p["label"], p["word"]) for p in found["places"]] == [("gpl", 2), ("cc-by", 13)]
@@ -184,6 +185,11 @@ def test_contained_items(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 7), (6, 7), (None, 7)}
     assert {r["doc_id"] for r in contamination.remove_contained(docs, items).collect()} == {2, 3, 4, 5}
     assert contamination.find_contained(docs, items.limit(0)).count() == 0
+    short = spark.createDataFrame([(1, "F7, f8!"), (2, "f9"), (3, "f8 f7"), (4, "i1 i2 i3 i4")],
+                                  "item_id long, text string")
+    found = contamination.find_contained(docs, short).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {
+        (1, 1), (1, 2), (2, 1), (2, 2), (5, 1), (5, 2), (1, 4), (5, 4), (6, 4), (None, 4)}
 
 
 def test_digests_are_of_whole_texts(spark, ranks_file):
