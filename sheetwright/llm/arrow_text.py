@@ -16,7 +16,7 @@ def bound_batches(spark: SparkSession) -> None:
     session, so that a run of very long texts doesn't make a batch outgrow a worker's memory."""
     for what, most in (("Records", BATCH_ROWS), ("Bytes", BATCH_BYTES)):
         key = f"spark.sql.execution.arrow.max{what}PerBatch"
-        set_to = int(str(spark.conf.get(key, "-1")).removesuffix("b"))
+        set_to = int(spark.conf.get(key).removesuffix("b"))
         if not 0 < set_to <= most:
             spark.conf.set(key, str(most))
 
