@@ -19,6 +19,10 @@ classes. So every two documents that share a key are compared, unless they are i
 already or the bound rules out a link. Only members that stay unlike each other cost a comparison
 for each pair. Copies share many keys; a pair meets under the first of them alone.
 
+Beside its signature each set has the parity of how many of its shingles fall on each of 1024 places.
+Every shingle that only one of two sets has flips one parity, so the number of unequal parities bounds
+from below by how much the sets differ, and rules out most pairs that only look like copies.
+
 Words are separated by ASCII blanks, with A-Z in lower case. A text of fewer than five words is one
 shingle. Texts without words have no shingles and are linked with nothing. Repeated rows count once.
 Ids name one text each: different texts under one id are taken for linked. Rows without an id are
@@ -40,6 +44,7 @@ from sheetwright.sinks.tables import materialize
 
 SHINGLE, CHUNKS, CHUNK = 5, 10, 4
 VALUES = CHUNKS * CHUNK
+PARITIES = 1024
 GROWTH = 16
 LIKELY = 16  # of 40 equal values; a pair of similarity 0.75 has fewer with odds below 1e-6
 
@@ -97,12 +102,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def sketch(text: Column) -> Column:
-    """Of each text's shingle set the size, a hash and the signature, a 64-bit integer a chunk."""
+    """Of each text's shingle set the size, a hash, the signature, a 64-bit integer a chunk, and the
+    parities, packed into 64-bit integers."""
 
-    @F.arrow_udf("struct<n: long, same: long, signature: array<long>>")
+    @F.arrow_udf("struct<n: long, same: long, signature: array<long>, parity: array<long>>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, same, signatures = [], [], []
+            sizes, same, signatures, parities = [], [], [], []
             for part in slices(batch):
                 for shingles in shingle_sets(part):
                     sizes.append(len(shingles))
@@ -113,9 +119,12 @@ def sketch(text: Column) -> Column:
                         some = shingles[a:a + (1 << 16)]
                         values = np.minimum(values, [(some * f).min() for f in FACTORS])
                     signatures.append((mix(values) & np.uint64(0xFFFF)).astype("<u2").view("<i8"))
+                    places = np.bincount(shingles >> np.uint64(54), minlength=PARITIES)
+                    parities.append(np.packbits(places & 1).view("<i8"))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(same, pa.int64()),
-                 pa.array(signatures, pa.list_(pa.int64()))], ["n", "same", "signature"])
+                 pa.array(signatures, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))],
+                ["n", "same", "signature", "parity"])
 
     return sketches(text)
 
@@ -208,16 +217,19 @@ def central_members(groups: DataFrame, parts: int) -> DataFrame:
     name = F.xxhash64("node")
     part = F.when(F.col("size") > parts, F.pmod(name, F.lit(parts))).otherwise(name)
     first = F.min(F.struct((-F.col("weight")).alias("rank"), "node", "label", "n", "common",
-                           "signature"))
+                           "signature", "parity"))
     return groups.groupBy("key", part.alias("part")).agg(first.alias("centre")).select("key", "centre")
 
 
 def partners(groups: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
     """Pairs to compare: each member of a key's group with all of the group's ``centres``, as long
-    as their classes differ and the ``common`` shingles, those that other documents hold too, are
-    enough for a link."""
+    as their classes differ, the ``common`` shingles, those that other documents hold too, are enough
+    for a link, and the parities don't rule it out."""
     enough = ((100 + percent) * F.least("centre.common", "common")
               >= percent * (F.col("centre.n") + F.col("n")))
+    differ = sum((F.bit_count(F.get("centre.parity", F.lit(i)).bitwiseXOR(F.get("parity", F.lit(i))))
+                  for i in range(PARITIES // 64)), F.lit(0))
+    enough &= (100 + percent) * differ <= (100 - percent) * (F.col("centre.n") + F.col("n"))
     first = meet_first(F.col("centre.signature"), F.col("signature"), F.col("place"))
     return (groups.join(centres, (groups["key"] == centres["key"])
                         & (F.col("centre.label") != F.col("label")) & enough & first)
@@ -270,15 +282,17 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
                            .select("doc_id", "s.*"), f"{folder}/sketches")
     # documents of equal shingle sets are one node, named by the smallest id
     nodes = materialize(sketches.where("n > 0").groupBy("n", "same")
-                        .agg(F.min_by("signature", "doc_id").alias("signature"),
-                             F.min("doc_id").alias("node")), f"{folder}/nodes")
+                        .agg(F.min(F.struct("doc_id", "signature", "parity")).alias("first"))
+                        .select("n", "same", F.col("first.doc_id").alias("node"), "first.signature",
+                                "first.parity"), f"{folder}/nodes")
     keyed = nodes.select("node", F.posexplode(chunk_keys(F.col("signature"))).alias("place", "key"))
     size = F.count("*").over(Window.partitionBy("key"))
     groups = materialize(keyed.withColumn("size", size).where("size > 1"), f"{folder}/keys")
     weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
     groups = materialize(
         groups.select("key", "place", "node").join(weights, "node")
-        .join(nodes.select("node", "n", F.col("n").alias("common"), "signature"), "node"),
+        .join(nodes.select("node", "n", F.col("n").alias("common"), "signature", "parity"),
+              "node"),
         f"{folder}/groups")
 
     classes = weights.select("node", F.col("node").alias("label"))
