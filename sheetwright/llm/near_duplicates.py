@@ -45,7 +45,7 @@ from sheetwright.sinks.tables import materialize
 SHINGLE, CHUNKS, CHUNK = 5, 10, 4
 VALUES = CHUNKS * CHUNK
 PARITIES = 1024
-GROWTH = 16
+GROWTH = 256
 LIKELY = 16  # of 40 equal values; a pair of similarity 0.75 has fewer with odds below 1e-6
 
 _DRAW = np.random.default_rng(20_011)
@@ -301,7 +301,6 @@ def find_groups(documents: DataFrame, percent: int = 75, document_id: str = "doc
         groups = materialize(still_open(groups, classes), f"{folder}/open-{turn}")
         if turn == 1:
             groups = count_common(groups, documents, percent, folder)
-            groups = materialize(still_open(groups, classes), f"{folder}/possible")
         if groups.isEmpty():
             break
         centres = materialize(central_members(groups, parts), f"{folder}/centres-{turn}")
