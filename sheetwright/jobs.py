@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
-from sheetwright.plans import audit, export, ingest, models, publication, staff, workforce
+from sheetwright.plans import (audit, export, ingest, models, pay_runs, publication, staff,
+                               workforce)
 from sheetwright.plans.column_roles import column_roles, payroll_like, unmapped_sheets
 from sheetwright.plans.foreign import field_positions, foreign_records
 from sheetwright.plans.grid_forms import lettered_to_list
@@ -167,6 +168,18 @@ def dense_headcount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.dense_headcount_grid(_sourced(spark, data_dir))
 
 
+def backpay_owed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_runs.backpay_owed(_rows_table(spark, data_dir))
+
+
+def fortnight_payslips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_runs.fortnight_payslips(_rows_table(spark, data_dir))
+
+
+def retention_by_hire_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pay_runs.retention_by_hire_cohort(_records(spark, data_dir))
+
+
 # ---- grid audits --------------------------------------------------------------------------
 
 def lettered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
