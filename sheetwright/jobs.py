@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.layouts import load_domains, load_layouts
 from sheetwright.plans import (audit, export, ingest, models, pay_runs, publication, staff,
-                               workforce)
+                               time_entries, workforce)
 from sheetwright.plans.column_roles import column_roles, payroll_like, unmapped_sheets
 from sheetwright.plans.foreign import field_positions, foreign_records
 from sheetwright.plans.grid_forms import lettered_to_list
@@ -306,6 +306,17 @@ def staff_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 
+def post_time_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the days typed in by hand. Writes the posted days as a table of payroll records and the
+    other entries, with their status, as another; returns all entries."""
+    out = work_path(spark, "time_entries")
+    entries = materialize(time_entries.post_time_entries(
+        read_table(spark, data_dir, "time_entries"), _staff(spark, data_dir)), f"{out}/entries")
+    write_table(entries.where("status = 'posted'").drop("status"), f"{out}/posted")
+    write_table(entries.where("status != 'posted'"), f"{out}/set_aside")
+    return entries
+
+
 # ---- uploads ------------------------------------------------------------------------------
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
