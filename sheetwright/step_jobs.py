@@ -159,8 +159,12 @@ def export_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows of the payroll export with row_id = sheet row - 1."""
     grid = export.export_grid(_staff(spark, data_dir), _layouts(spark, data_dir),
                               _domains(spark, data_dir))
+    place = F.lit(None).cast("int")
+    for layout in _layouts(spark, data_dir):
+        named = F.col("filepath").rlike(layout.workbook_regex().removesuffix("$") + r"\.xlsx$")
+        place = F.when(named, layout.index_of("row_id")).otherwise(place)
     return grid.where(F.col("row") > 1).select("filepath", "sheet", "row",
-                                               F.col("cells")[0].alias("first_cell"))
+                                               F.get("cells", place).alias("row_id"))
 
 
 def export_order(spark: SparkSession, data_dir: str) -> DataFrame:
