@@ -35,24 +35,18 @@ def shingle_rows(rows: DataFrame, key: str, text: str, lengths: Sequence[int] =
     words are one shingle. Runs of the further ``lengths``, under five words, are listed as well."""
     cleaned = F.trim(F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " "))
     words = rows.select(F.col(key).alias(key), F.split(cleaned, " ").alias("words"))
-    count = F.when(F.col("words")[0] != "", F.size("words"))
 
-    def places(length: Column | int) -> Column:
-        return F.when(count >= length, F.transform(
-            F.sequence(F.lit(0), count - length),
-            lambda at: F.struct(at.alias("at"), F.lit(length).cast("int").alias("length")
-                                if isinstance(length, int) else length.alias("length"))))
-
-    runs = [places(F.least(count, F.lit(SHINGLE)))]
-    runs += [F.when(count > length, places(length)) for length in lengths]
-    empty = F.array().cast("array<struct<at: int, length: int>>")
-    placed = words.select(key, "words", F.explode(
-        F.concat(*[F.coalesce(run, empty) for run in runs])).alias("run"))
-
-    def word(k: int) -> Column:
-        return F.when(F.col("run.length") > k, F.get("words", F.col("run.at") + k))
-
-    return placed.select(key, F.xxhash64(*[word(k) for k in range(SHINGLE)]).alias("shingle"))
+    def runs(length: int, shorter: Column) -> DataFrame:
+        starts = F.when(F.size("words") >= length,
+                        F.sequence(F.lit(0), F.size("words") - length)).otherwise(shorter)
+        hashed = F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(length)])
+        return words.select(key, "words", F.explode(starts).alias("at")).select(
+            key, hashed.alias("shingle"))
+
+    found = runs(SHINGLE, F.when(F.col("words")[0] != "", F.array(F.lit(0))))
+    for length in lengths:
+        found = found.unionByName(runs(length, F.lit(None)))
+    return found
 
 
 def short_lengths(items: DataFrame) -> list[int]:
