@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetwright.functions.grid import cell
@@ -19,8 +19,9 @@ from sheetwright.functions.serials import is_plain_serial, is_serial_number
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
 from sheetwright.operators.joins import join_null_safe
 from sheetwright.operators.running import running_totals
-from sheetwright.plans.normalize import (EMPLOYEE_KEY, RECORD_KEY, SOURCE, map_fields,
-                                         under_header)
+from sheetwright.plans.normalize import (EMPLOYEE_KEY, RECORD_KEY, SOURCE, employee_months,
+                                         headers_and_candidates, map_fields, under_header,
+                                         with_header_type)
 
 SHEET = list(SOURCE)
 
@@ -262,17 +263,23 @@ def sheet_period_index(sheets: DataFrame, layouts: Sequence[Layout]) -> DataFram
                     yr.cast("int").alias("year"), fn.cast("int").alias("fortnight"))
 
 
-def layout_branch_union(labeled_counts: DataFrame, layouts: Sequence[Layout],
+def layout_branch_union(grid: DataFrame, layouts: Sequence[Layout],
                         allowed: Sequence[str] = EMP_TYPES) -> DataFrame:
-    """Map each row through every layout active at or above it (running header count > 0)
-    whose emp_type cell is allowed, dates kept as text, identical rows removed."""
+    """Map each row through every layout with a header at or above it whose emp_type cell is
+    allowed, dates kept as text, identical rows removed. Rows name their sheet, so identical ones
+    are in one sheet and the grid is shuffled once."""
+    typed = with_header_type(headers_and_candidates(grid, layouts, allowed), layouts)
+    above = (Window.partitionBy(*SHEET).orderBy("row")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = typed.withColumns({
+        f"_seen_{layout.layout_id}": F.bool_or(F.col("header_type") == layout.layout_id).over(above)
+        for layout in layouts})
     branches = []
     for layout in layouts:
         k = layout.layout_id
         emp = cell(F.col("cells"), layout.index_of("emp_type"))
-        active = (F.col(f"row_group_{k}") > 0) & F.coalesce(emp.isin(*allowed), F.lit(False))
-        branches.append(F.when(active, F.lit(k)))
-    exploded = (labeled_counts.withColumn("_branch", F.explode(F.array(*branches)))
+        branches.append(F.when(F.col(f"_seen_{k}") & emp.isin(*allowed), F.lit(k)))
+    exploded = (seen.withColumn("_branch", F.explode(F.array(*branches)))
                 .where(F.col("_branch").isNotNull())
                 .withColumn("layout_id", F.col("_branch")))
     mapped = map_fields(exploded, layouts)

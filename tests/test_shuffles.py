@@ -45,6 +45,11 @@ def test_days_of_an_employee_travel_together(spark):
         ("a", "Ada", "1", "10"), ("a", "Bo", "3", "20"), ("a", None, "4", "5"), ("b", "Bo", "2", "20")]
 
 
+def test_branches_shuffle_the_grid_once(spark):
+    union = audit.layout_branch_union(small(spark), [LAYOUT, OTHER])
+    assert len(shuffles(union)) == 1 and union.count() == 7
+
+
 def test_numbered_rows_are_kept_as_a_packed_table(spark):
     rows = spark.range(100).withColumn("text", F.lit("the same text in every row"))
     numbered = sequence.sequence_numbers(rows, [F.col("id").desc()], "n")
