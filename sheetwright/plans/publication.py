@@ -7,17 +7,17 @@ its day, so a change only rewrites the months that its workbooks have days in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetwright.operators.dedupe import keep_first
-from sheetwright.plans.normalize import RECORD_COLUMNS, RECORD_KEY, SOURCE_ORDER
+from sheetwright.plans.normalize import (EMPLOYEE_KEY, RECORD_COLUMNS, RECORD_KEY, SOURCE,
+                                         first_copies)
 from sheetwright.sinks.published import (Part, Version, current_version, new_folder, publish_parts,
                                          read_version, write_by_period)
 
 COPIES = ("filepath string, sheet string, row_id string, first_name string, last_name string, dob date, "
-          "emp_start date, date date, emp_type string, hourly_rate string, position string, row long")
-RECORDS = COPIES.removesuffix(", row long")
+          "emp_start date, date date, emp_type string, hourly_rate string, position string, row long, leads boolean")
+RECORDS = COPIES.removesuffix(", row long, leads boolean")
 WITHDRAWN = "filepath string, copies long, version long"
 
 
@@ -35,13 +35,23 @@ def withdrawn_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, current_version(spark, root), WITHDRAWN, "withdrawn")
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """Data rows as copies. The first of a key in its sheet ``leads``: no other one of the sheet can
+    ever become the record, since workbooks come and go whole."""
+    place = F.row_number().over(Window.partitionBy(*SOURCE, *RECORD_KEY).orderBy("row"))
+    return rows.select(*RECORD_COLUMNS, "row", (place == 1).alias("leads"))
+
+
 def _write(copies: DataFrame, root: str) -> list[Part]:
     """Write copies, and the records that they give, by month."""
     spark = copies.sparkSession
-    parts = write_by_period(copies.withColumn("period", month(F.col("date"))), root, "copies")
+    parts = write_by_period(copies.withColumn("period", month(F.col("date"))), root, "copies",
+                            near=EMPLOYEE_KEY)
     written = read_version(spark, Version(0, tuple(parts)), COPIES, "copies")
-    records = keep_first(written, RECORD_KEY, SOURCE_ORDER).select(*RECORD_COLUMNS)
-    return parts + write_by_period(records.withColumn("period", month(F.col("date"))), root, "records")
+    # copies published before they had the mark may all lead
+    records = first_copies(written.where("leads is not false")).select(*RECORD_COLUMNS)
+    return parts + write_by_period(records.withColumn("period", month(F.col("date"))), root, "records",
+                                   near=EMPLOYEE_KEY)
 
 
 def publish_workbooks(rows: DataFrame, root: str) -> DataFrame:
@@ -50,7 +60,7 @@ def publish_workbooks(rows: DataFrame, root: str) -> DataFrame:
     spark = rows.sparkSession
     before = current_version(spark, root)
     log = [part for part in before.parts if part.table == "withdrawn"]
-    publish_parts(spark, root, _write(rows.select(*RECORD_COLUMNS, "row"), root) + log, before)
+    publish_parts(spark, root, _write(_copies(rows), root) + log, before)
     return published_records(spark, root)
 
 
@@ -61,7 +71,7 @@ def _revise(spark: SparkSession, root: str, workbooks: DataFrame, filed: DataFra
     gone = copies.join(named, "filepath", "left_semi")
     months = gone.select(month(F.col("date")).alias("month"))
     if filed is not None:
-        filed = filed.select(*RECORD_COLUMNS, "row")
+        filed = _copies(filed)
         months = months.union(filed.select(month(F.col("date"))))
     touched = {row["month"] for row in months.distinct().collect()}
     if not touched:

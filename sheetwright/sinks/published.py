@@ -13,6 +13,7 @@ start again from the new version.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,10 +98,11 @@ def reuse_table(df: DataFrame, root: str) -> DataFrame:
     return read_version(df.sparkSession, version, df.schema) if version.number else replace_table(df, root)
 
 
-def write_by_period(df: DataFrame, root: str, table: str, period: str = "period") -> list[Part]:
+def write_by_period(df: DataFrame, root: str, table: str, period: str = "period",
+                    near: Sequence[str] = ()) -> list[Part]:
     """Write new data of a table, a folder for each value of ``period``, which must have few. A long
-    period is split over several tasks."""
+    period is split over several tasks; within a period, rows equal in ``near`` stay together."""
     folder = new_folder(root)
-    df.hint("rebalance", period).write.partitionBy(period).parquet(folder)
+    df.hint("rebalance", *near, period).write.partitionBy(period).parquet(folder)
     return [Part(table, value, f"{folder}/{period}={value}")
             for value in partition_values(df.sparkSession, folder, period)]
