@@ -123,13 +123,26 @@ def category_value_profile(labeled: DataFrame, layouts: Sequence[Layout],
                           F.coalesce(allowed, F.lit(False)).alias("allowed"))
 
 
+def repeated_records(rows: DataFrame, *fields: str) -> DataFrame:
+    """What the sheets hold of each employee-day key that two or more data rows share.
+
+    A row for each sheet, key and value of ``fields``, with its number of ``copies`` and the first
+    ``row``. Each sheet is summed up where its rows are, and keys without a copy, nearly all, end
+    with the one shuffle that brings copies together.
+    """
+    in_sheet = rows.groupBy(*SHEET, *RECORD_KEY, *fields).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"))
+    same_key = Window.partitionBy(*RECORD_KEY, "month")
+    return (employee_months(in_sheet).withColumn("_all", F.sum("copies").over(same_key))
+            .where(F.col("_all") >= 2).drop("_all"))
+
+
 def duplicate_record_audit(rows: DataFrame) -> DataFrame:
     """Employee-day keys held by two or more data rows: copies, files and the kept copy."""
     kept = F.min(F.struct("filepath", "sheet", "row"))
-    return (rows.groupBy(*RECORD_KEY)
-            .agg(F.count(F.lit(1)).alias("copies"),
+    return (repeated_records(rows).groupBy(*RECORD_KEY, "month")
+            .agg(F.sum("copies").alias("copies"),
                  F.count_distinct("filepath").alias("files"), kept.alias("_kept"))
-            .where(F.col("copies") >= 2)
             .select(*RECORD_KEY, "copies", "files", F.col("_kept.filepath").alias("kept_filepath"),
                     F.col("_kept.sheet").alias("kept_sheet")))
 
@@ -137,25 +150,24 @@ def duplicate_record_audit(rows: DataFrame) -> DataFrame:
 def conflicting_duplicates(rows: DataFrame) -> DataFrame:
     """Repeated keys whose copies disagree on emp_start, emp_type, hourly_rate or position.
 
-    The four fields are unpivoted to (field, value) so a single aggregation counts distinct
-    values per key and field, NULL counting as a value of its own.
+    The four fields of repeated keys are unpivoted to (field, value) so a single aggregation counts
+    distinct values per key and field, NULL counting as a value of its own.
     """
     fields = ("emp_start", "emp_type", "hourly_rate", "position")
-    stacked = rows.select(*RECORD_KEY, F.explode(F.array(*[
+    stacked = repeated_records(rows, *fields).select(*RECORD_KEY, "month", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value"))
         for f in fields])).alias("s"))
-    return (stacked.groupBy(*RECORD_KEY, F.col("s.field").alias("field"))
-            .agg(F.count(F.lit(1)).alias("_copies"),
-                 F.count_distinct(F.struct(F.col("s.value"))).alias("distinct_values"))
-            .where((F.col("_copies") >= 2) & (F.col("distinct_values") > 1)).drop("_copies"))
+    return (stacked.groupBy(*RECORD_KEY, "month", F.col("s.field").alias("field"))
+            .agg(F.count_distinct(F.struct(F.col("s.value"))).alias("distinct_values"))
+            .where(F.col("distinct_values") > 1).drop("month"))
 
 
 def cross_layout_conflicts(rows: DataFrame) -> DataFrame:
     """Keys filed under two or more layouts (the same person in two units on one day)."""
-    return (rows.groupBy(*RECORD_KEY)
+    return (repeated_records(rows, "layout_id").groupBy(*RECORD_KEY, "month")
             .agg(F.count_distinct("layout_id").alias("layouts"),
                  F.count_distinct("filepath").alias("files"))
-            .where(F.col("layouts") >= 2))
+            .where(F.col("layouts") >= 2).drop("month"))
 
 
 EXTRA_SUFFIX = "_extra.xlsx"

@@ -45,6 +45,19 @@ def test_days_of_an_employee_travel_together(spark):
         ("a", "Ada", "1", "10"), ("a", "Bo", "3", "20"), ("a", None, "4", "5"), ("b", "Bo", "2", "20")]
 
 
+def test_repeated_keys_are_found_with_one_more_shuffle(spark):
+    rows = data_rows(small(spark), [LAYOUT, OTHER])
+    conflicts = audit.conflicting_duplicates(rows)
+    assert len(shuffles(conflicts)) == 2
+    assert [(r.first_name, r.field, r.distinct_values) for r in conflicts.collect()] == [
+        ("Ada", "hourly_rate", 3)]
+    assert sorted((str(r.first_name), r.copies, r.files, r.kept_filepath)
+                  for r in audit.duplicate_record_audit(rows).collect()) == [
+        ("Ada", 3, 2, "a"), ("None", 2, 2, "a")]
+    assert sorted((str(r.first_name), r.layouts, r.files)
+                  for r in audit.cross_layout_conflicts(rows).collect()) == [("Ada", 2, 2), ("None", 2, 2)]
+
+
 def test_branches_shuffle_the_grid_once(spark):
     union = audit.layout_branch_union(small(spark), [LAYOUT, OTHER])
     assert len(shuffles(union)) == 1 and union.count() == 7
