@@ -51,9 +51,16 @@ def missing_fields() -> F.Column:
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])
 
 
+def spread_records(staff: DataFrame) -> DataFrame:
+    """Deal source records to all tasks by record id. Spark leaves a short table to one or a few tasks,
+    which would then write out all the days of all records."""
+    tasks = int(staff.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return staff.repartition(tasks, "record_id")
+
+
 def load_staff(staff: DataFrame) -> DataFrame:
     """Valid records (every required field present), one row per record id."""
-    valid = conform(staff).where(missing_fields() == F.lit(""))
+    valid = spread_records(conform(staff).where(missing_fields() == F.lit("")))
     return valid.dropDuplicates(["record_id"])
 
 
@@ -97,8 +104,9 @@ def employment_end(start: F.Column, days: F.Column, as_of: str = AS_OF) -> F.Col
 
 
 def daily_facts(staff: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """One row per source row and day employed, from emp_start to emp_end inclusive."""
-    s = conform(staff).where(F.col("emp_start").isNotNull())
+    """One row per source row and day employed, from emp_start to emp_end inclusive. The days of a
+    record are in one task, so counting them by record takes no shuffle."""
+    s = spread_records(conform(staff).where(F.col("emp_start").isNotNull()))
     s = s.withColumn("emp_end", employment_end(F.col("emp_start"), F.col("days_employed"), as_of))
     expanded = expand_intervals(s, "emp_start", "emp_end")
     return expanded.select(

@@ -74,3 +74,12 @@ def facts_of(spark, people):
     day = datetime.date(2020, 1, 1)
     return spark.createDataFrame([(i, f"n{i}", "x", day, 1000.0, day, 20) for i in range(people)],
                                  staff.STAFF_SCHEMA)
+
+
+def test_days_of_a_short_source_table_come_from_many_tasks(spark):
+    source = facts_of(spark, 40).coalesce(1)
+    for days in (staff.daily_facts(source), staff.daily_facts(staff.load_staff(source))):
+        assert days.select(F.spark_partition_id()).distinct().count() > 1
+    counted = staff.staff_headcount_by_fortnight(staff.daily_facts(source))
+    assert not [line for line in shuffles(counted) if "date" in line]
+    assert sorted(tuple(r) for r in counted.collect()) == [(2020, 0, 40, 520), (2020, 1, 40, 320)]
