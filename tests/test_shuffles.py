@@ -83,3 +83,17 @@ def test_days_of_a_short_source_table_come_from_many_tasks(spark):
     counted = staff.staff_headcount_by_fortnight(staff.daily_facts(source))
     assert not [line for line in shuffles(counted) if "date" in line]
     assert sorted(tuple(r) for r in counted.collect()) == [(2020, 0, 40, 520), (2020, 1, 40, 320)]
+
+
+def test_one_workbook_is_laid_out_by_many_tasks(spark):
+    facts = (staff.daily_facts(facts_of(spark, 40)).withColumn("unit", F.lit("SYDNEY"))
+             .withColumn("department", F.lit("SALES")))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        laid = export.export_order(facts).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len({r.task for r in laid}) > 1
+    order = [(r.fortnight, r.first_name, r.date) for r in laid]
+    assert order == sorted(order) and len(order) == 840
