@@ -8,6 +8,7 @@ from sheetwright.layouts import Layout
 from sheetwright.operators import sequence
 from sheetwright.plans import audit, export, staff
 from sheetwright.plans.normalize import data_rows, normalize
+from sheetwright.sinks import workbooks
 
 FIELDS = ("row_id", "full_name_one", "dob", "emp_start", "date", "emp_type", "hourly_rate", "position")
 LAYOUT = Layout(1, "SYDNEY", FIELDS, FIELDS, "row_id%position", "first_space_last", "PAY {year}", "fn {n}")
@@ -70,6 +71,19 @@ def test_numbered_rows_are_kept_as_a_packed_table(spark):
     assert numbered.where("n + id != 100").count() == 0
 
 
+def test_workbooks_and_archives_are_packed_by_many_tasks(spark, scratch):
+    cells = F.array(F.lit("date"), F.col("id").cast("string"))
+    sheets = spark.range(12).select(F.concat("id", F.lit(" 2020.xlsx")).alias("filepath"),
+                                    F.lit("s").alias("sheet"), F.lit(1).alias("row"),
+                                    cells.alias("cells"), F.lit(0).alias("sheet_order"))
+    books = workbooks.write_workbooks(sheets, f"{scratch}/many-tasks")
+    packed = books.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in packed}) > 1 and [row.rows for row in packed] == [1] * 12
+    listing = workbooks.write_archives(spark.createDataFrame(packed), F.col("filepath"),
+                                       f"{scratch}/many-archives")
+    assert listing.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def facts_of(spark, people):
     day = datetime.date(2020, 1, 1)
     return spark.createDataFrame([(i, f"n{i}", "x", day, 1000.0, day, 20) for i in range(people)],
