@@ -40,6 +40,7 @@ def small(spark):
 def test_days_of_an_employee_travel_together(spark):
     records = normalize(small(spark), [LAYOUT, OTHER])
     sheet, month = sorted(shuffles(records), key=lambda line: "month" in line)
+    assert "REPARTITION_BY_NUM" in sheet and "REPARTITION_BY_NUM" in month
     assert "date" not in month.split("month")[0]
     got = records.select("filepath", "first_name", "row_id", "hourly_rate").collect()
     assert sorted(map(tuple, got), key=str) == [
