@@ -70,6 +70,7 @@ def test_numbered_rows_are_kept_as_a_packed_table(spark):
     numbered = sequence.sequence_numbers(rows, [F.col("id").desc()], "n")
     assert "ExistingRDD" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert numbered.where("n + id != 100").count() == 0
+    assert len([path for path in numbered.inputFiles() if "/rows/" in path]) > 1
 
 
 def test_workbooks_and_archives_are_packed_by_many_tasks(spark, scratch):
