@@ -19,6 +19,7 @@ from sheetwright.functions.serials import is_plain_serial, is_serial_number
 from sheetwright.layouts import DATE_FIELDS, EMP_TYPES, Layout
 from sheetwright.operators.joins import join_null_safe
 from sheetwright.operators.running import running_totals
+from sheetwright.operators.spread import spread
 from sheetwright.plans.normalize import (EMPLOYEE_KEY, RECORD_KEY, SOURCE, employee_months,
                                          headers_and_candidates, map_fields, under_header,
                                          with_header_type)
@@ -280,7 +281,7 @@ def layout_branch_union(grid: DataFrame, layouts: Sequence[Layout],
     """Map each row through every layout with a header at or above it whose emp_type cell is
     allowed, dates kept as text, identical rows removed. Rows name their sheet, so identical ones
     are in one sheet and the grid is shuffled once."""
-    typed = with_header_type(headers_and_candidates(grid, layouts, allowed), layouts)
+    typed = spread(with_header_type(headers_and_candidates(grid, layouts, allowed), layouts), SHEET)
     above = (Window.partitionBy(*SHEET).orderBy("row")
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     seen = typed.withColumns({

@@ -63,6 +63,7 @@ def test_repeated_keys_are_found_with_one_more_shuffle(spark):
 def test_branches_shuffle_the_grid_once(spark):
     union = audit.layout_branch_union(small(spark), [LAYOUT, OTHER])
     assert len(shuffles(union)) == 1 and union.count() == 7
+    assert "REPARTITION_BY_NUM" in shuffles(union)[0]
 
 
 def test_numbered_rows_are_kept_as_a_packed_table(spark):
