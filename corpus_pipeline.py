@@ -18,6 +18,7 @@ from sheetwright.sources.tables import read_table
 
 KEEP_LANGUAGE = 0.65  # two languages that are equally likely have 0.5 each
 KEEP_QUALITY = 0.3
+KEPT_WORDS = 100_000  # executors still hold memory of the stages before, so the encoder keeps few words
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Token ids of each document, little-endian unsigned 32-bit integers, and their number."""
     bound_batches(spark)
     vocabulary = byte_bpe.vocabulary_from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return (docs.select("doc_id", byte_bpe.encode(F.col("text"), vocabulary).alias("ids"))
+    return (docs.select("doc_id", byte_bpe.encode(F.col("text"), vocabulary, KEPT_WORDS).alias("ids"))
             .withColumn("n_tokens", F.expr("length(ids) div 4")))
 
 

@@ -82,8 +82,9 @@ def vocabulary_from_ranks(path: str) -> str:
 class _Words(dict):
     """Ids of single matches of the split pattern, tokenized when first asked for."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, most: int):
         super().__init__()
+        self.most = most
         spec = json.loads(vocabulary)
         self.tokenize = Tokenizer.from_str(json.dumps({
             "version": "1.0", "truncation": None, "padding": None, "added_tokens": [],
@@ -97,7 +98,7 @@ class _Words(dict):
         letters = match.encode("utf-8").decode("latin-1").translate(self.names)
         ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
         if len(match) <= LONGEST_KEPT:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[match] = ids
         return ids
@@ -106,8 +107,8 @@ class _Words(dict):
 class Encoder:
     """Encodes columns of text, tokenizing what stands between two spaces once a column."""
 
-    def __init__(self, vocabulary: str):
-        self.words = _Words(vocabulary)
+    def __init__(self, vocabulary: str, kept_words: int = KEPT_WORDS):
+        self.words = _Words(vocabulary, kept_words)
         self.matches = regex.compile(SPLIT_PATTERN).findall
 
     def encode(self, text: str) -> bytes:
@@ -151,8 +152,8 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
+def _encoder(vocabulary: str, kept_words: int) -> Encoder:
+    return Encoder(vocabulary, kept_words)
 
 
 @lru_cache(maxsize=2)
@@ -162,12 +163,13 @@ def token_bytes(vocabulary: str) -> dict[int, bytes]:
     return {i: bytes(value[c] for c in name) for name, i in json.loads(vocabulary)["vocab"].items()}
 
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column."""
+def encode(text: Column, vocabulary: str, kept_words: int = KEPT_WORDS) -> Column:
+    """Token ids of a text column. A worker keeps the ids of up to ``kept_words`` words, about 200 bytes
+    each; with fewer it needs less memory and more time."""
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
+        encoder = _encoder(vocabulary, kept_words)
         for batch in batches:
             yield pa.concat_arrays([encoder.encode_column(part) for part in slices(batch)]
                                    or [pa.array([], pa.binary())])

@@ -51,6 +51,15 @@ def test_encoding_decoding_and_offsets(odd, ranks_file, expected):
         assert len(row["starts"]) == len(ids) and row["starts"] == sorted(row["starts"])
 
 
+def test_encoder_keeps_no_more_words_than_asked(ranks_file):
+    vocabulary = byte_bpe.vocabulary_from_ranks(ranks_file)
+    few, many = byte_bpe.Encoder(vocabulary, kept_words=3), byte_bpe.Encoder(vocabulary)
+    for text in ("one two three four five", "two two six", "one  seven, eight"):
+        assert few.encode(text) == many.encode(text)
+        assert len(few.words) <= 3
+    assert len(many.words) > 3
+
+
 def test_token_files_round_trip(spark, odd, ranks_file, expected):
     vocabulary = byte_bpe.vocabulary_from_ranks(ranks_file)
     folder = work_path(spark, "token-files")
