@@ -60,6 +60,17 @@ def test_repeated_keys_are_found_with_one_more_shuffle(spark):
                   for r in audit.cross_layout_conflicts(rows).collect()) == [("Ada", 2, 2), ("None", 2, 2)]
 
 
+def test_round_trip_compares_days_by_month(spark):
+    domains = {"department": ["SALES"], "unit": ["SYDNEY", "MELBOURNE"], "emp_type": ["CASUAL"],
+               "position": ["DEVELOPER"]}
+    lost = export.roundtrip_check(facts_of(spark, 4), [LAYOUT], domains)
+    assert not [line for line in shuffles(lost) if "date" in line]
+    # the only layout is Sydney's, so days in Melbourne are lost
+    facts = export.facts_for_export(facts_of(spark, 4), domains)
+    assert lost.count() == facts.where("unit = 'MELBOURNE'").count()
+    assert {row.reason for row in lost.collect()} <= {"missing"}
+
+
 def test_branches_shuffle_the_grid_once(spark):
     union = audit.layout_branch_union(small(spark), [LAYOUT, OTHER])
     assert len(shuffles(union)) == 1 and union.count() == 7
