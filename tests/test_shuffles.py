@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sheetwright.layouts import Layout
 from sheetwright.operators import sequence
-from sheetwright.plans import audit, export, staff
+from sheetwright.plans import audit, export, pay_runs, staff
 from sheetwright.plans.normalize import data_rows, normalize
 from sheetwright.sinks import workbooks
 
@@ -60,6 +60,14 @@ def test_repeated_keys_are_found_with_one_more_shuffle(spark):
                   for r in audit.cross_layout_conflicts(rows).collect()) == [("Ada", 2, 2), ("None", 2, 2)]
 
 
+def test_filed_days_are_shuffled_by_sheet_and_by_month(spark):
+    filed = pay_runs.filings(data_rows(small(spark), [LAYOUT, OTHER]))
+    assert len(shuffles(filed)) == 2 and not [line for line in shuffles(filed) if "date" in line]
+    got = filed.select("first_name", "rate", "year", "fortnight").collect()
+    assert sorted(map(tuple, got), key=str) == [("Ada", 10.0, 2023, 5), ("Bo", 20.0, 2023, 5),
+                                                ("Bo", 20.0, 2023, 5)]
+
+
 def test_round_trip_compares_days_by_month(spark):
     domains = {"department": ["SALES"], "unit": ["SYDNEY", "MELBOURNE"], "emp_type": ["CASUAL"],
                "position": ["DEVELOPER"]}
