@@ -23,6 +23,8 @@ from sheetwright.operators.spread import spread
 from sheetwright.plans.normalize import (EMPLOYEE_KEY, RECORD_KEY, SOURCE, employee_months,
                                          headers_and_candidates, map_fields, under_header,
                                          with_header_type)
+from sheetwright.session import work_path
+from sheetwright.sinks.tables import materialize
 
 SHEET = list(SOURCE)
 
@@ -302,20 +304,27 @@ def layout_branch_union(grid: DataFrame, layouts: Sequence[Layout],
                          "position").distinct()
 
 
+def workbook_links(rows: DataFrame) -> DataFrame:
+    """Each workbook (``src``) with the smallest one (``dst``) that holds one of its employee-day keys.
+
+    Not every pair of workbooks that share a key, which is quadratic in the copies of a key, but a
+    star, linear in them. Sheets drop their repeats where their rows are, and the rest is shuffled
+    once, by employee and month.
+    """
+    holders = employee_months(rows.select(*SHEET, *RECORD_KEY).distinct().drop("sheet"))
+    smallest = F.min("filepath").over(Window.partitionBy(*RECORD_KEY, "month"))
+    return holders.select(F.col("filepath").alias("src"), smallest.alias("dst")).distinct()
+
+
 def workbook_copy_groups(rows: DataFrame) -> DataFrame:
     """Families of workbooks that transitively share employee-day keys.
 
-    Instead of emitting every pair of workbooks that share a key (quadratic in the copies of
-    a key), each key links its workbooks to the smallest one holding it: a star, linear in
-    the copies. Connected components of that much smaller workbook graph then come from
-    iterated min-label propagation, with lineage cut by a reliable checkpoint each round.
+    The links between workbooks are few and written as a table. Their connected components then
+    come from iterated min-label propagation, with lineage cut by a reliable checkpoint each round.
     """
     from sheetwright.operators.components import connected_components
-    holders = rows.select("filepath", *RECORD_KEY).distinct()
-    hub = holders.groupBy(*RECORD_KEY).agg(F.min("filepath").alias("hub"))
-    edges = (join_null_safe(holders, hub, RECORD_KEY)
-             .select(F.col("filepath").alias("src"), F.col("hub").alias("dst")).distinct())
-    nodes = rows.select(F.col("filepath").alias("node")).distinct()
+    edges = materialize(workbook_links(rows), work_path(rows.sparkSession, "workbook_links"))
+    nodes = edges.select(F.col("src").alias("node")).distinct()
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("filepath"),

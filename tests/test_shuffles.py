@@ -68,6 +68,12 @@ def test_filed_days_are_shuffled_by_sheet_and_by_month(spark):
                                                 ("Bo", 20.0, 2023, 5)]
 
 
+def test_workbooks_are_linked_without_shuffling_single_days(spark):
+    links = audit.workbook_links(data_rows(small(spark), [LAYOUT, OTHER]))
+    assert len(shuffles(links)) == 3 and not [line for line in shuffles(links) if "date" in line]
+    assert sorted(map(tuple, links.collect())) == [("a", "a"), ("b", "a"), ("b", "b")]
+
+
 def test_round_trip_compares_days_by_month(spark):
     domains = {"department": ["SALES"], "unit": ["SYDNEY", "MELBOURNE"], "emp_type": ["CASUAL"],
                "position": ["DEVELOPER"]}
